@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -45,9 +46,17 @@ def shared_dir(spark: SparkSession) -> str:
     if not path:
         path = spark.sparkContext.getCheckpointDir()
     if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; set it to a shared folder that all executors can reach"
-        )
+        master = spark.sparkContext.master
+        if not master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; set it to a shared folder that all executors can reach"
+            )
+        # A single-machine session has no shared storage to name; use a
+        # private folder for it.
+        path = tempfile.mkdtemp(prefix="forgeline-")
+        spark.conf.set("spark.checkpoint.dir", path)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(path)
     return path
 
 
