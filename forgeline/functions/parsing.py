@@ -57,9 +57,13 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# Characters removed from both ends of every text.
+WHITE_SPACE = " \t\n\r\f\u000b"
+
+
 def trimmed(c: Column | str) -> Column:
     """Text with surrounding white space removed."""
-    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+    return F.btrim(_col(c), F.lit(WHITE_SPACE))
 
 
 def is_missing_text(c: Column | str) -> Column:
@@ -73,41 +77,30 @@ def clean_text(c: Column | str) -> Column:
     return F.when(~is_missing_text(c), trimmed(c))
 
 
-def parse_double(c: Column | str) -> Column:
-    """A decimal or scientific number as double; junk and infinities give null."""
-    t = clean_text(c)
+def number_from_clean(t: Column) -> Column:
+    """``parse_double`` for text that is already trimmed and null when missing."""
     value = F.when(t.rlike(NUMBER_PATTERN), t.try_cast("double"))
     return F.when(~F.isnan(value) & (F.abs(value) < F.lit(float("inf"))), value)
 
 
-def parse_int(c: Column | str) -> Column:
-    """A number truncated toward zero to int; junk or out of range gives null."""
-    return parse_double(c).try_cast("int")
-
-
-def parse_flag(c: Column | str) -> Column:
-    """Boolean words in any case, or a number (true when non-zero); else null."""
-    t = F.lower(clean_text(c))
-    number = parse_double(c)
+def flag_from_clean(t: Column) -> Column:
+    """``parse_flag`` for text that is already trimmed and null when missing."""
+    word = F.lower(t)
+    number = number_from_clean(t)
     return (
-        F.when(t.isin(*TRUE_WORDS), F.lit(True))
-        .when(t.isin(*FALSE_WORDS), F.lit(False))
+        F.when(word.isin(*TRUE_WORDS), F.lit(True))
+        .when(word.isin(*FALSE_WORDS), F.lit(False))
         .when(number.isNotNull(), number != 0)
     )
 
 
-def parse_utc_timestamp(c: Column | str) -> Column:
-    """A UTC instant from ``yyyy-MM-dd[( |T)HH:mm:ss[.f*]][Z|+HH:MM|-HH:MM]``.
-
-    No offset means UTC. Fraction digits beyond microseconds are truncated.
-    Dates that do not exist (2026-02-30) and any other layout give null.
-    """
-    t = clean_text(c)
+def timestamp_from_clean(t: Column) -> Column:
+    """``parse_utc_timestamp`` for text that is already trimmed and null when missing."""
     matched = t.rlike(TIMESTAMP_PATTERN)
-    day = F.regexp_extract(t, TIMESTAMP_PATTERN, 1)
-    clock = F.regexp_extract(t, TIMESTAMP_PATTERN, 2)
-    fraction = F.regexp_extract(t, TIMESTAMP_PATTERN, 3)
-    offset = F.regexp_extract(t, TIMESTAMP_PATTERN, 4)
+    # One pass of the pattern splits the text into its four parts; a part
+    # that is absent comes out empty.
+    parts = F.split(F.regexp_replace(t, TIMESTAMP_PATTERN, "$1|$2|$3|$4"), r"\|")
+    day, clock, fraction, offset = (parts.getItem(i) for i in range(4))
     normalized = F.concat(
         day,
         F.lit(" "),
@@ -120,6 +113,44 @@ def parse_utc_timestamp(c: Column | str) -> Column:
     return F.when(matched, parsed)
 
 
+def parse_double(c: Column | str) -> Column:
+    """A decimal or scientific number as double; junk and infinities give null."""
+    return number_from_clean(clean_text(c))
+
+
+def parse_int(c: Column | str) -> Column:
+    """A number truncated toward zero to int; junk or out of range gives null."""
+    return parse_double(c).try_cast("int")
+
+
+def parse_flag(c: Column | str) -> Column:
+    """Boolean words in any case, or a number (true when non-zero); else null."""
+    return flag_from_clean(clean_text(c))
+
+
+def parse_utc_timestamp(c: Column | str) -> Column:
+    """A UTC instant from ``yyyy-MM-dd[( |T)HH:mm:ss[.f*]][Z|+HH:MM|-HH:MM]``.
+
+    No offset means UTC. Fraction digits beyond microseconds are truncated.
+    Dates that do not exist (2026-02-30) and any other layout give null.
+    """
+    return timestamp_from_clean(clean_text(c))
+
+
+# Parser of each raw data column, applied to its cleaned text.
+CLEAN_TEXT_PARSERS = {
+    "engine_id": lambda t: t,
+    "assembly_line": lambda t: number_from_clean(t).try_cast("int"),
+    "operator_id": lambda t: number_from_clean(t).try_cast("int"),
+    "torque_value": number_from_clean,
+    "temperature_celsius": number_from_clean,
+    "cycle_time_seconds": number_from_clean,
+    "defect_flag": flag_from_clean,
+    "downtime_minutes": number_from_clean,
+    "timestamp": timestamp_from_clean,
+}
+
+
 def is_uuid(c: Column | str) -> Column:
     """True when the text is a UUID (any case, optional braces)."""
     return F.coalesce(_col(c).rlike(UUID_PATTERN), F.lit(False))

@@ -112,3 +112,19 @@ WAREHOUSE_SCHEMAS = {
     "fact_production": FACT_SCHEMA,
     "production_anomalies": ANOMALY_SCHEMA,
 }
+
+QUARANTINE_SCHEMA = T.StructType(
+    [T.StructField("batch_file", T.StringType()), T.StructField("received_at", T.TimestampType())]
+    + [T.StructField(c, T.StringType()) for c in RAW_COLUMNS]
+    + [T.StructField("reason", T.StringType())]
+)
+
+LOAD_LOG_SCHEMA = T.StructType(
+    [
+        T.StructField("batch_file", T.StringType()),
+        T.StructField("sequence", T.LongType()),
+        T.StructField("load_id", T.StringType()),
+        T.StructField("accepted", T.BooleanType()),
+        T.StructField("facts", T.LongType()),
+    ]
+)
