@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import sys
+
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -35,3 +38,7 @@ def report_value_text(metric: Column | str, value: Column | str) -> Column:
         .when(m == "is_drift", F.when(v != 0, F.lit("True")).otherwise(F.lit("False")))
         .otherwise(shortest_decimal_text(v))
     )
+
+
+# Worker code travels by value, so executors need not install this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
