@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from forgeline.operators.anomalies import FEATURES, label_anomalies, standardized_columns, zscore_columns
 from forgeline.operators.forest import collect_forest, fit_isolation_forest, score_rows
 from forgeline.operators.quantiles import exact_quantile
+from forgeline.sources.scratch import materialize
 
 SCALED = list(FEATURES.values())
 
@@ -42,7 +43,7 @@ def score_units(view: DataFrame, settings: DetectionSettings = DetectionSettings
         )
         return label_anomalies(empty)
     forest = collect_forest(nodes, psi)
-    raw = score_rows(features, forest, SCALED, "__s").checkpoint(eager=True)
+    raw = materialize(score_rows(features, forest, SCALED, "__s"), "forest-scores")
     tau = exact_quantile(raw, "__s", 1.0 - settings.contamination)
     scored = raw.withColumn("iforest_score", F.col("__s") - F.lit(tau)).withColumn(
         "iforest_anomaly", F.coalesce(F.col("iforest_score") > 0, F.lit(False))

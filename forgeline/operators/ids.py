@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from forgeline.sources.scratch import materialize
+
 ROW_BITS = 33  # monotonically_increasing_id keeps the row number in the low 33 bits
 
 
@@ -28,8 +30,8 @@ def assign_serial_ids(
         df.orderBy(*order)
         .withColumn("__part", F.spark_partition_id())
         .withColumn("__mono", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
     )
+    sorted_rows = materialize(sorted_rows, "serial-ids")
     counts = sorted_rows.groupBy("__part").agg(F.count(F.lit(1)).alias("__n"))
     # One row per partition: the running sum is over the partition list only.
     before = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)

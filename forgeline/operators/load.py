@@ -22,6 +22,7 @@ from forgeline.operators import cleaning, dimensions, validation
 from forgeline.operators.ids import assign_serial_ids
 from forgeline.operators.joins import bounded_broadcast
 from forgeline.schemas import FACT_SCHEMA, MEASURES, RAW_COLUMNS
+from forgeline.sources.scratch import materialize
 from forgeline.sources.stored import StoredTables
 
 QUARANTINE_COLUMNS = ("batch_file", "received_at", *RAW_COLUMNS, "reason")
@@ -66,9 +67,9 @@ def stage_rows(raw: DataFrame, line_range: tuple[int, int] = validation.LINE_RAN
     single time and retried tasks re-read it); rejections and the final
     reasons are derived from that copy. Returns (staged rows, rejections).
     """
-    parsed = cleaning.with_cleaning_reason(cleaning.parse_raw(raw, keep_raw_text=True)).checkpoint(eager=True)
+    parsed = materialize(cleaning.with_cleaning_reason(cleaning.parse_raw(raw, keep_raw_text=True)), "parsed")
     cleaned = cleaning.cleaned_values(parsed.where(F.col("reason").isNull()))
-    rejections = validation.batch_load_rejections(cleaned, line_range).checkpoint(eager=True)
+    rejections = validation.batch_load_rejections(cleaned, line_range)
     refused_files = bounded_broadcast(
         rejections.select("batch_file").distinct().withColumn("__refused", F.lit(True))
     )
@@ -127,13 +128,16 @@ def plan_batch_load(
 
     stored_machines = stored.machines()
     stored_operators = stored.operators()
-    new_dates = dimensions.new_dates(accepted, stored.dates())
-    new_machines = dimensions.new_machines(accepted, stored_machines).checkpoint(eager=True)
+    # One pass collects every (day, line, operator) combination; the three
+    # dimension upserts then read that small table instead of the rows.
+    keys = materialize(accepted.select("date_id", "assembly_line", "operator_id").distinct(), "load-keys")
+    new_dates = dimensions.new_dates(keys, stored.dates())
+    new_machines = dimensions.new_machines(keys, stored_machines)
     if refresh_operators:
-        operators_after = dimensions.refreshed_operators(accepted, stored_operators)
+        operators_after = dimensions.refreshed_operators(keys, stored_operators)
         new_operators = operators_after.join(stored_operators.select("operator_id"), "operator_id", "left_anti")
     else:
-        new_operators = dimensions.new_operators(accepted, stored_operators)
+        new_operators = dimensions.new_operators(keys, stored_operators)
         operators_after = stored_operators.unionByName(new_operators)
 
     top = stored.facts().agg(F.max("production_id")).first()[0]

@@ -256,3 +256,20 @@ def warehouse_reset(spark: SparkSession, data_dir: str) -> DataFrame:
     return names.join(found, "table_name", "left").select(
         "table_name", F.coalesce(F.col("row_count"), F.lit(0)).cast("bigint").alias("row_count")
     )
+
+
+def warehouse_db_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Copy the exported star into a relational database, load the landing rows
+    into it over JDBC, and return the appended facts read back from it.
+
+    The database is an embedded Derby database in the shared scratch folder,
+    opened inside this Spark process (no server, no port); point
+    ``JdbcWarehouse`` at a database server for a real deployment.
+    """
+    from forgeline.sources.jdbc import JdbcWarehouse, copy_tables, load_into_database
+
+    prepare_session(spark)
+    path = new_run_dir(spark, "derby")
+    db = JdbcWarehouse(spark, f"jdbc:derby:{path};create=true", driver="org.apache.derby.iapi.jdbc.AutoloadedDriver")
+    copy_tables(stored(spark, data_dir), db)
+    return load_into_database(db, landing_rows(spark, data_dir))

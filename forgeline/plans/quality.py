@@ -12,6 +12,7 @@ from forgeline.operators import quality as ops
 from forgeline.plans.common import quality_view_of
 from forgeline.session import new_run_dir
 from forgeline.sources.files import write_single_csv
+from forgeline.sources.scratch import materialize
 from forgeline.sources.stored import landing_rows
 
 
@@ -84,7 +85,7 @@ def data_quality_job(
         report_value_text("metric", "value").alias("value"),
     )
     # Materialise once: the same rows are written and returned.
-    written = numbered.checkpoint(eager=True)
+    written = materialize(numbered, "quality-report")
     target = output_path or os.path.join(new_run_dir(spark, "quality-report"), "quality_report.csv")
     write_single_csv(written.orderBy("position").drop("position"), target)
     return written.orderBy("position")
