@@ -1,9 +1,11 @@
 """Torque z-scores and feature standardisation.
 
-Global moments are one aggregate attached to every row through a broadcast
-one-row side; per-group moments are a grouped aggregate (one row per group)
-joined back. Constant inputs are detected with min = max, never by a
-floating-point deviation that happens to be tiny.
+Global moments are one aggregate whose few scalars come back to the driver
+and enter the projection as literals, so a frame that is read several times
+(the forest reads its features three times) does not recompute them.
+Per-group moments are a grouped aggregate (one row per group) joined back.
+Constant inputs are detected with min = max, never by a floating-point
+deviation that happens to be tiny.
 """
 
 from __future__ import annotations
@@ -12,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forgeline.functions.labels import anomaly_label
-from forgeline.operators.joins import attach_scalars, bounded_broadcast
+from forgeline.operators.joins import bounded_broadcast
 
 FEATURES = {
     "torque_value": "torque_scaled",
@@ -38,22 +40,30 @@ def _zscore(c: str, prefix: str) -> Column:
     return F.when(~F.col(f"{prefix}_flat"), (_x(c) - F.col(f"{prefix}_mean")) / F.col(f"{prefix}_sd"))
 
 
+def _scaled(c: str, mean, sd, flat) -> Column:
+    """(x - mean) / sd from driver-side scalars; null when the column is constant or empty."""
+    if flat is None or flat or mean is None or sd is None:
+        return F.lit(None).cast("double")
+    return (_x(c) - F.lit(float(mean))) / F.lit(float(sd))
+
+
 def zscore_columns(view: DataFrame, threshold: float = 3.0, group: str | None = None) -> DataFrame:
     """Add ``torque_zscore`` (null when torque is constant) and ``zscore_anomaly``.
 
     With ``group`` the moments are taken within each group instead of over
     all rows.
     """
+    flag = F.coalesce(F.abs(F.col("torque_zscore")) > F.lit(threshold), F.lit(False))
     if group is None:
-        moments = view.agg(*_moments("__tq", "torque_value"))
-        scored = attach_scalars(view, moments)
-    else:
-        moments = view.groupBy(group).agg(*_moments("__tq", "torque_value"))
-        scored = view.join(bounded_broadcast(moments), group, "left")
+        m = view.agg(*_moments("__tq", "torque_value")).first()
+        z = _scaled("torque_value", m["__tq_mean"], m["__tq_sd"], m["__tq_flat"])
+        return view.withColumn("torque_zscore", z).withColumn("zscore_anomaly", flag)
+    moments = view.groupBy(group).agg(*_moments("__tq", "torque_value"))
+    scored = view.join(bounded_broadcast(moments), group, "left")
     z = _zscore("torque_value", "__tq")
-    return scored.withColumn("torque_zscore", z).withColumn(
-        "zscore_anomaly", F.coalesce(F.abs(F.col("torque_zscore")) > F.lit(threshold), F.lit(False))
-    ).drop("__tq_mean", "__tq_sd", "__tq_flat")
+    return scored.withColumn("torque_zscore", z).withColumn("zscore_anomaly", flag).drop(
+        "__tq_mean", "__tq_sd", "__tq_flat"
+    )
 
 
 def standardized_columns(view: DataFrame) -> DataFrame:
@@ -61,10 +71,12 @@ def standardized_columns(view: DataFrame) -> DataFrame:
     aggs = []
     for i, c in enumerate(FEATURES):
         aggs += _moments(f"__f{i}", c)
-    scored = attach_scalars(view, view.agg(*aggs))
-    for i, (c, name) in enumerate(FEATURES.items()):
-        scored = scored.withColumn(name, F.coalesce(_zscore(c, f"__f{i}"), F.lit(0.0)))
-    return scored.drop(*[f"__f{i}_{s}" for i in range(len(FEATURES)) for s in ("mean", "sd", "flat")])
+    m = view.agg(*aggs).first()
+    scaled = {
+        name: F.coalesce(_scaled(c, m[f"__f{i}_mean"], m[f"__f{i}_sd"], m[f"__f{i}_flat"]), F.lit(0.0))
+        for i, (c, name) in enumerate(FEATURES.items())
+    }
+    return view.withColumns(scaled)
 
 
 def label_anomalies(scored: DataFrame) -> DataFrame:
