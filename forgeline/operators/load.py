@@ -69,7 +69,8 @@ def stage_rows(raw: DataFrame, line_range: tuple[int, int] = validation.LINE_RAN
     """
     parsed = materialize(cleaning.with_cleaning_reason(cleaning.parse_raw(raw, keep_raw_text=True)), "parsed")
     cleaned = cleaning.cleaned_values(parsed.where(F.col("reason").isNull()))
-    rejections = validation.batch_load_rejections(cleaned, line_range)
+    # One row per refused file and rule: small, and read three times below.
+    rejections = materialize(validation.batch_load_rejections(cleaned, line_range), "rejections")
     refused_files = bounded_broadcast(
         rejections.select("batch_file").distinct().withColumn("__refused", F.lit(True))
     )
