@@ -36,6 +36,22 @@ def apply_filters(
     return out
 
 
+def facts_in_days(facts: DataFrame, start_date: DateLike = None, end_date: DateLike = None) -> DataFrame:
+    """Facts whose ``date_id`` (yyyyMMdd) lies in the inclusive day range.
+
+    The day key is the calendar day of the fact, so this is the date filter
+    of ``apply_filters`` expressed on the fact table itself: it reaches the
+    fact scan, where Parquet statistics skip files and row groups of other
+    days (loads write facts in time order, so files cover few days).
+    """
+    out = facts
+    if start_date is not None:
+        out = out.where(F.col("date_id") >= F.date_format(F.lit(start_date).cast("date"), "yyyyMMdd").cast("int"))
+    if end_date is not None:
+        out = out.where(F.col("date_id") <= F.date_format(F.lit(end_date).cast("date"), "yyyyMMdd").cast("int"))
+    return out
+
+
 def _as_double(name: str) -> Column:
     return F.col(name).cast("double")
 

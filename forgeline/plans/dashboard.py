@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forgeline.operators import dashboard as ops
+from forgeline.operators import views
 from forgeline.operators.dashboard import DateLike
 from forgeline.operators.joins import bounded_broadcast
 from forgeline.operators.views import chronological
@@ -14,7 +15,10 @@ from forgeline.plans.common import dashboard_view_of, quality_view_of, stored
 
 
 def _filtered(spark, data_dir, start_date, end_date, assembly_line) -> DataFrame:
-    return ops.apply_filters(dashboard_view_of(spark, data_dir), start_date, end_date, assembly_line)
+    s = stored(spark, data_dir)
+    facts = ops.facts_in_days(s.facts(), start_date, end_date)
+    view = views.dashboard_view(facts, s.machines(), s.dates())
+    return ops.apply_filters(view, start_date, end_date, assembly_line)
 
 
 def production_kpis(
@@ -126,7 +130,7 @@ def dashboard_refresh(
     persisted filtered view and may release it with ``unpersist``.
     """
     view = dashboard_view_of(spark, data_dir)
-    filtered = ops.apply_filters(view, start_date, end_date, assembly_line)
+    filtered = _filtered(spark, data_dir, start_date, end_date, assembly_line)
     if cache:
         filtered = filtered.persist()
     return {

@@ -34,8 +34,9 @@ def read_landing_table(spark: SparkSession, path: str) -> DataFrame:
 def read_gateway_csv(spark: SparkSession, path: str, batch_file_column: bool = True) -> DataFrame:
     """Headered gateway CSV files, every column as text, bound by name.
 
-    The landing file of each row is kept in ``batch_file`` so that a whole
-    file can be accepted or refused as one batch. A missing path is an error.
+    The landing file of each row is kept in ``batch_file`` (so that a whole
+    file can be accepted or refused as one batch) and its landing time in
+    ``received_at``. A missing path is an error.
     """
     df = (
         spark.read.option("header", True)
@@ -44,7 +45,9 @@ def read_gateway_csv(spark: SparkSession, path: str, batch_file_column: bool = T
         .csv(path)
     )
     if batch_file_column and "batch_file" not in df.columns:
-        df = df.withColumn("batch_file", F.input_file_name())
+        df = df.withColumn("batch_file", F.col("_metadata.file_path"))
+    if batch_file_column and "received_at" not in df.columns:
+        df = df.withColumn("received_at", F.col("_metadata.file_modification_time"))
     return df
 
 
