@@ -47,35 +47,44 @@ def _scaled(c: str, mean, sd, flat) -> Column:
     return (_x(c) - F.lit(float(mean))) / F.lit(float(sd))
 
 
-def zscore_columns(view: DataFrame, threshold: float = 3.0, group: str | None = None) -> DataFrame:
+def feature_moments(view: DataFrame) -> dict[str, tuple]:
+    """(mean, population deviation, constant?) of every detection feature, in one aggregate."""
+    aggs = []
+    for i, c in enumerate(FEATURES):
+        aggs += _moments(f"__f{i}", c)
+    m = view.agg(*aggs).first()
+    return {c: (m[f"__f{i}_mean"], m[f"__f{i}_sd"], m[f"__f{i}_flat"]) for i, c in enumerate(FEATURES)}
+
+
+def zscore_columns(
+    view: DataFrame, threshold: float = 3.0, group: str | None = None, moments: dict | None = None
+) -> DataFrame:
     """Add ``torque_zscore`` (null when torque is constant) and ``zscore_anomaly``.
 
     With ``group`` the moments are taken within each group instead of over
-    all rows.
+    all rows. ``moments`` (from ``feature_moments``) saves the global aggregate.
     """
     flag = F.coalesce(F.abs(F.col("torque_zscore")) > F.lit(threshold), F.lit(False))
     if group is None:
-        m = view.agg(*_moments("__tq", "torque_value")).first()
-        z = _scaled("torque_value", m["__tq_mean"], m["__tq_sd"], m["__tq_flat"])
+        if moments is None:
+            m = view.agg(*_moments("__tq", "torque_value")).first()
+            mean, sd, flat = m["__tq_mean"], m["__tq_sd"], m["__tq_flat"]
+        else:
+            mean, sd, flat = moments["torque_value"]
+        z = _scaled("torque_value", mean, sd, flat)
         return view.withColumn("torque_zscore", z).withColumn("zscore_anomaly", flag)
-    moments = view.groupBy(group).agg(*_moments("__tq", "torque_value"))
-    scored = view.join(bounded_broadcast(moments), group, "left")
+    per_group = view.groupBy(group).agg(*_moments("__tq", "torque_value"))
+    scored = view.join(bounded_broadcast(per_group), group, "left")
     z = _zscore("torque_value", "__tq")
     return scored.withColumn("torque_zscore", z).withColumn("zscore_anomaly", flag).drop(
         "__tq_mean", "__tq_sd", "__tq_flat"
     )
 
 
-def standardized_columns(view: DataFrame) -> DataFrame:
+def standardized_columns(view: DataFrame, moments: dict | None = None) -> DataFrame:
     """Add the four scaled features: (x - mean) / population deviation, 0.0 when constant."""
-    aggs = []
-    for i, c in enumerate(FEATURES):
-        aggs += _moments(f"__f{i}", c)
-    m = view.agg(*aggs).first()
-    scaled = {
-        name: F.coalesce(_scaled(c, m[f"__f{i}_mean"], m[f"__f{i}_sd"], m[f"__f{i}_flat"]), F.lit(0.0))
-        for i, (c, name) in enumerate(FEATURES.items())
-    }
+    m = moments or feature_moments(view)
+    scaled = {name: F.coalesce(_scaled(c, *m[c]), F.lit(0.0)) for c, name in FEATURES.items()}
     return view.withColumns(scaled)
 
 

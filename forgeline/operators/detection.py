@@ -12,7 +12,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forgeline.operators.anomalies import FEATURES, label_anomalies, standardized_columns, zscore_columns
+from forgeline.operators.anomalies import (
+    FEATURES,
+    feature_moments,
+    label_anomalies,
+    standardized_columns,
+    zscore_columns,
+)
 from forgeline.operators.forest import collect_forest, fit_isolation_forest, score_rows
 from forgeline.operators.quantiles import exact_quantile
 from forgeline.sources.scratch import materialize
@@ -32,8 +38,9 @@ class DetectionSettings:
 def score_units(view: DataFrame, settings: DetectionSettings = DetectionSettings()) -> DataFrame:
     """Every row of ``view`` with torque_zscore, zscore_anomaly, the scaled
     features, iforest_score (s - tau), iforest_anomaly and anomaly_type."""
-    with_z = zscore_columns(view, settings.zscore_threshold)
-    features = standardized_columns(with_z)
+    moments = feature_moments(view)
+    with_z = zscore_columns(view, settings.zscore_threshold, moments=moments)
+    features = standardized_columns(with_z, moments)
     nodes, psi = fit_isolation_forest(
         features, "production_id", SCALED, settings.trees, settings.sample_size, settings.seed
     )

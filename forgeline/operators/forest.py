@@ -2,9 +2,10 @@
 
 Fitting: a pool of at most ``trees x sample_size`` rows is chosen by the
 smallest hash of (seed, row key), a per-partition top-k merged once, so the
-pool's size never grows with the data. Each tree takes ``sample_size``
-consecutive pool ranks from a start derived from (seed, tree), and the trees
-grow in parallel, one ``applyInPandas`` group each. All random draws come
+pool's size never grows with the data. With enough rows each tree takes its
+own ``sample_size`` pool ranks (disjoint samples); with fewer, each tree takes
+``sample_size`` consecutive ranks from a start derived from (seed, tree). The
+trees grow in parallel, one ``applyInPandas`` group each. All random draws come
 from (seed, tree), so the forest does not depend on partitioning.
 
 Scoring: the fitted forest (at most trees x (2 x sample_size - 1) nodes) is
@@ -129,36 +130,54 @@ class IsolationForest:
         size[t, n] = nodes["size"].to_numpy()
         return cls(feature, threshold, left, right, depth, size, sample_size)
 
-    def scores(self, x: np.ndarray) -> np.ndarray:
+    def scores(self, x: np.ndarray, chunk: int = 512) -> np.ndarray:
         """Isolation score 2^(-mean path length / c(sample size)) of each row of ``x``.
 
-        All trees advance together, one level per step: the state is a
-        (trees x rows) array of node indices.
+        All trees advance together, one level per step. Nodes are addressed
+        by a flat index (tree x width + node) so every step is a handful of
+        one-dimensional gathers over a (trees x rows) index array; rows go in
+        chunks so the working arrays stay in cache.
         """
         rows = x.shape[0]
-        trees = self.feature.shape[0]
         norm = float(average_path_length(np.array([self.sample_size]))[0])
-        if rows == 0 or trees == 0:
+        if rows == 0 or self.feature.shape[0] == 0:
             return np.zeros(rows)
-        tree_idx = np.arange(trees)[:, None]
-        row_idx = np.arange(rows)[None, :]
-        node = np.zeros((trees, rows), dtype=np.int32)
-        for _ in range(int(self.depth.max()) + 1):
-            feature = self.feature[tree_idx, node]
-            inner = feature >= 0
-            if not inner.any():
-                break
-            value = x[row_idx, np.maximum(feature, 0)]
-            go_left = value < self.threshold[tree_idx, node]
-            child = np.where(go_left, self.left[tree_idx, node], self.right[tree_idx, node])
-            node = np.where(inner, child, node)
-        leaf_size = self.size[tree_idx, node]
-        path = self.depth[tree_idx, node] + average_path_length(leaf_size)
-        mean_path = path.mean(axis=0)
         if norm <= 0:
             return np.full(rows, 0.5)
+        cells = np.ascontiguousarray(x, dtype=float)
+        mean_path = np.concatenate([self._mean_path(cells[i : i + chunk]) for i in range(0, rows, chunk)])
         return np.power(2.0, -mean_path / norm)
 
+    def _flat(self):
+        if not hasattr(self, "_flat_cache"):
+            trees, width = self.feature.shape
+            base = (np.arange(trees, dtype=np.int32) * width)[:, None]
+            self._flat_cache = (
+                self.feature.ravel().astype(np.int32),
+                self.threshold.ravel(),
+                (self.left + base).ravel().astype(np.int32),
+                (self.right + base).ravel().astype(np.int32),
+                (self.depth + average_path_length(self.size)).ravel(),
+                base,
+                int(self.depth.max()) + 1,
+            )
+        return self._flat_cache
+
+    def _mean_path(self, x: np.ndarray) -> np.ndarray:
+        feature, threshold, left, right, path_len, base, levels = self._flat()
+        rows, width_x = x.shape
+        node = np.repeat(base, rows, axis=1)
+        cells = x.ravel()
+        row_start = (np.arange(rows, dtype=np.int32) * width_x)[None, :]
+        for _ in range(levels):
+            f = feature.take(node)
+            inner = f >= 0
+            if not inner.any():
+                break
+            go_left = cells.take(row_start + np.maximum(f, 0)) < threshold.take(node)
+            node = np.where(inner, np.where(go_left, left.take(node), right.take(node)), node)
+        return path_len.take(node).mean(axis=0)
+
 
 def fit_isolation_forest(
     features: DataFrame,
@@ -186,16 +205,30 @@ def fit_isolation_forest(
     ranked = pool.select(
         (F.row_number().over(Window.orderBy("__h", key)) - 1).cast("int").alias("pool_rank"), *feature_cols
     )
-    starts = spark.range(trees).select(
-        F.col("id").cast("int").alias("tree_id"),
-        F.pmod(F.xxhash64(F.lit(seed), F.lit("tree"), F.col("id")), F.lit(pool_size)).alias("__start"),
-    )
-    members = starts.select(
-        "tree_id", F.explode(F.sequence(F.lit(0), F.lit(psi - 1))).alias("__j"), "__start"
-    ).select("tree_id", F.pmod(F.col("__start") + F.col("__j"), F.lit(pool_size)).cast("int").alias("pool_rank"))
-    samples = members.join(ranked, "pool_rank", "inner")
+    if pool_size >= trees * psi:
+        # Enough rows for disjoint samples: tree t takes pool ranks t*psi .. t*psi+psi-1.
+        samples = ranked.withColumn("tree_id", (F.col("pool_rank") / F.lit(psi)).cast("int"))
+    else:
+        # Fewer rows than trees x psi: each tree takes psi consecutive ranks
+        # (modulo the pool) from a start derived from (seed, tree).
+        starts = spark.range(trees).select(
+            F.col("id").cast("int").alias("tree_id"),
+            F.pmod(F.xxhash64(F.lit(seed), F.lit("tree"), F.col("id")), F.lit(pool_size)).alias("__start"),
+        )
+        members = starts.select(
+            "tree_id", F.explode(F.sequence(F.lit(0), F.lit(psi - 1))).alias("__j"), "__start"
+        ).select("tree_id", F.pmod(F.col("__start") + F.col("__j"), F.lit(pool_size)).cast("int").alias("pool_rank"))
+        samples = members.join(ranked, "pool_rank", "inner")
     max_depth = int(math.ceil(math.log2(psi))) if psi > 1 else 0
-    nodes = samples.groupBy("tree_id").applyInPandas(_grow_group(seed, max_depth, feature_cols), NODE_SCHEMA)
+    # The samples are small (at most trees x psi rows), so adaptive execution
+    # would merge them into one task; an explicit partition count keeps the
+    # trees growing in parallel.
+    parallel = max(1, min(trees, spark.sparkContext.defaultParallelism))
+    nodes = (
+        samples.repartition(parallel, "tree_id")
+        .groupBy("tree_id")
+        .applyInPandas(_grow_group(seed, max_depth, feature_cols), NODE_SCHEMA)
+    )
     return nodes, psi
 
 
