@@ -155,3 +155,11 @@ def incremental_batch_load(spark: SparkSession, data_dir: str, files_per_load: i
     top = wh.read("fact_production").agg(F.max("production_id")).first()[0] or 0
     run_incremental_load(wh, landing_rows(spark, data_dir), files_per_load=files_per_load)
     return appended_facts(wh, top)
+
+
+def load_log_report(spark: SparkSession, data_dir: str, files_per_load: int = 1000) -> DataFrame:
+    """After an incremental load of the landing rows: one row per landing file
+    with its load sequence, whether it was accepted and how many facts it gave."""
+    wh = fresh_warehouse(spark, data_dir)
+    run_incremental_load(wh, landing_rows(spark, data_dir), files_per_load=files_per_load)
+    return wh.read(LOAD_LOG, LOAD_LOG_SCHEMA).select("batch_file", "sequence", "accepted", "facts").orderBy("sequence")

@@ -143,6 +143,28 @@ class Warehouse:
             return self.version()
         return self.commit(replaces=missing)
 
+    def compact(self, table: str, files: int | None = None, schema=None) -> int:
+        """Rewrite a table's segments as one segment and publish it.
+
+        Many small loads leave many small folders; compaction rewrites the
+        rows unchanged (``files`` output files, default: Spark's choice) and
+        swaps the segment list in one commit. Readers of older versions keep
+        working because the old folders stay in place.
+        """
+        paths = self.segments(table)
+        if len(paths) <= 1:
+            return self.version()
+        df = self.read(table, schema)
+        if files is not None:
+            df = df.repartition(files)
+        path = self.write_segment(table, df)
+        base = self.version()
+        manifest = self.manifest(base)
+        if manifest["tables"].get(table, []) != paths:
+            raise CommitConflict(f"{table} changed while it was being compacted")
+        manifest["tables"][table] = [path]
+        return self._publish(manifest, base)
+
     # -- life cycle ---------------------------------------------------------------
 
     @classmethod

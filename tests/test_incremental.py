@@ -146,3 +146,13 @@ def test_incremental_on_landing_table(spark, small_dir, scratch_dir):
     got = appended_facts(wh, top).drop("production_id").collect()
     want = new_fact_rows(spark, small_dir).drop("production_id").collect()
     assert sorted(map(tuple, got)) == sorted(map(tuple, want))
+
+
+def test_compaction_keeps_rows_and_ids(spark, landing, scratch_dir):
+    wh = _fresh(spark, scratch_dir, "compact")
+    run_incremental_load(wh, _raw(spark, landing), files_per_load=1)
+    before = sorted(map(tuple, wh.read("fact_production").collect()))
+    assert len(wh.segments("fact_production")) == 3
+    wh.compact("fact_production", files=1)
+    assert len(wh.segments("fact_production")) == 1
+    assert sorted(map(tuple, wh.read("fact_production").collect())) == before
