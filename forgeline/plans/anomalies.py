@@ -18,6 +18,7 @@ from forgeline.operators.joins import bounded_broadcast
 from forgeline.operators.views import ANOMALY_VIEW_COLUMNS
 from forgeline.plans.common import anomaly_view_of, stored
 from forgeline.schemas import ANOMALY_SCHEMA
+from forgeline.sources.scratch import scratch_scope
 from forgeline.sources.warehouse import Warehouse
 
 DETECTED_COLUMNS = [c for c in ANOMALY_VIEW_COLUMNS if c != "machine_description"] + [
@@ -127,10 +128,14 @@ def run_detection(
     created when absent; no anomalies means nothing is written or created.
     Returns the appended rows.
     """
+    with scratch_scope(warehouse.spark):
+        return _detect_and_log(warehouse, settings, run_started or dt.datetime.now())
+
+
+def _detect_and_log(warehouse: Warehouse, settings: DetectionSettings, started: dt.datetime) -> DataFrame:
     from forgeline.operators.views import anomaly_view
 
     spark = warehouse.spark
-    started = run_started or dt.datetime.now()
     tables = warehouse.stored()
     view = anomaly_view(tables.facts(), tables.machines(), tables.dates())
     detected = score_units(view, settings).where(F.col("anomaly_type") != "none").select(*DETECTED_COLUMNS)

@@ -23,7 +23,7 @@ from forgeline.operators.load import plan_batch_load
 from forgeline.plans.load import LoadRejected, fresh_warehouse
 from forgeline.schemas import FACT_SCHEMA, LOAD_LOG_SCHEMA
 from forgeline.sources.raw import require_columns
-from forgeline.sources.scratch import materialize
+from forgeline.sources.scratch import materialize, scratch_scope
 from forgeline.sources.stored import landing_rows
 from forgeline.sources.warehouse import LOAD_LOG, QUARANTINE, Warehouse
 
@@ -127,21 +127,23 @@ def run_incremental_load(
     resumes. Returns the number of groups loaded.
     """
     require_columns(raw)
-    pending = materialize(pending_files(warehouse, raw), "pending-files")
-    total = pending.count()
-    if total == 0:
-        return 0
-    first = pending.agg(F.min("sequence")).first()[0]
-    loads = 0
-    start = first
-    while start < first + total:
-        if max_loads is not None and loads >= max_loads:
-            break
-        group = pending.where((F.col("sequence") >= start) & (F.col("sequence") < start + files_per_load))
-        load_group(warehouse, raw, group)
-        loads += 1
-        start += files_per_load
-    return loads
+    with scratch_scope(warehouse.spark):
+        pending = materialize(pending_files(warehouse, raw), "pending-files")
+        total = pending.count()
+        if total == 0:
+            return 0
+        first = pending.agg(F.min("sequence")).first()[0]
+        loads = 0
+        start = first
+        while start < first + total:
+            if max_loads is not None and loads >= max_loads:
+                break
+            group = pending.where((F.col("sequence") >= start) & (F.col("sequence") < start + files_per_load))
+            with scratch_scope(warehouse.spark):
+                load_group(warehouse, raw, group)
+            loads += 1
+            start += files_per_load
+        return loads
 
 
 def appended_facts(warehouse: Warehouse, above: int) -> DataFrame:

@@ -23,6 +23,7 @@ from forgeline.schemas import FACT_SCHEMA, QUARANTINE_SCHEMA, WAREHOUSE_SCHEMAS
 from forgeline.session import new_run_dir, prepare_session
 from forgeline.sources.raw import raw_column_check as _raw_column_check
 from forgeline.sources.raw import require_columns
+from forgeline.sources.scratch import scratch_scope
 from forgeline.sources.stored import landing_rows
 from forgeline.sources.warehouse import QUARANTINE, Warehouse
 
@@ -83,8 +84,9 @@ def run_batch_load(
     breaking a constraint are refused whole and their rows quarantined.
     """
     require_columns(raw)
-    plan = plan_batch_load(raw, warehouse.stored(), refresh_operators, line_range)
-    return write_load(warehouse, plan, refresh_operators)
+    with scratch_scope(warehouse.spark):
+        plan = plan_batch_load(raw, warehouse.stored(), refresh_operators, line_range)
+        return write_load(warehouse, plan, refresh_operators)
 
 
 def fresh_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:

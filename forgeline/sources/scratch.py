@@ -5,18 +5,45 @@ differently after an executor loss, such as a sorted layout that ids are
 derived from) is written once as Parquet below ``spark.checkpoint.dir`` and
 read back. Unlike an RDD checkpoint this computes the stage once, and later
 readers get column pruning and filter pushdown on the written copy.
+
+Jobs whose results no longer depend on their intermediate stages (a load
+returns rows read from the warehouse) run inside ``scratch_scope`` so that
+the folders they made are removed when they finish; a long-running stream
+would otherwise accumulate one set per micro-batch.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import contextlib
+
+from pyspark.sql import DataFrame, SparkSession
 
 from forgeline.session import new_run_dir
 
+_SCOPES: list[list[str]] = []
+
 
 def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
     """Write ``df`` to a fresh folder in the shared scratch area and read it back."""
     spark = df.sparkSession
     path = new_run_dir(spark, label)
     df.write.parquet(path)
+    if _SCOPES:
+        _SCOPES[-1].append(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+@contextlib.contextmanager
+def scratch_scope(spark: SparkSession):
+    """Remove the folders ``materialize`` creates inside the block when it ends."""
+    made: list[str] = []
+    _SCOPES.append(made)
+    try:
+        yield made
+    finally:
+        _SCOPES.pop()
+        jvm = spark.sparkContext._jvm
+        conf = spark.sparkContext._jsc.hadoopConfiguration()
+        for path in made:
+            jpath = jvm.org.apache.hadoop.fs.Path(path)
+            jpath.getFileSystem(conf).delete(jpath, True)

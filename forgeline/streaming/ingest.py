@@ -19,6 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from forgeline.plans.incremental import DAILY_TOTALS, DAILY_TOTALS_SCHEMA, appended_facts, load_group, pending_files
 from forgeline.schemas import FACT_SCHEMA, QUARANTINE_SCHEMA, RAW_COLUMNS, RAW_SCHEMA
 from forgeline.session import prepare_session
+from forgeline.sources.scratch import materialize, scratch_scope
 from forgeline.sources.warehouse import QUARANTINE, Warehouse
 
 
@@ -46,10 +47,11 @@ def landing_stream(
 def _load_micro_batch(warehouse_root: str):
     def load(batch: DataFrame, batch_id: int) -> None:
         wh = Warehouse(batch.sparkSession, warehouse_root)
-        files = pending_files(wh, batch)
-        if files.isEmpty():
-            return
-        load_group(wh, batch, files)
+        with scratch_scope(batch.sparkSession):
+            files = materialize(pending_files(wh, batch), "pending-files")
+            if files.isEmpty():
+                return
+            load_group(wh, batch, files)
 
     return load
 
