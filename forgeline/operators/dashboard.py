@@ -56,7 +56,8 @@ def _as_double(name: str) -> Column:
     return F.col(name).cast("double")
 
 
-def _kpi_columns() -> list[Column]:
+def kpi_columns() -> list[Column]:
+    """Units (rows), defect % (null flags as not defective), mean cycle time, exact downtime sum."""
     return [
         F.count(F.lit(1)).alias("total_units"),
         (F.lit(100.0) * F.count_if(F.col("defect_flag")) / F.count(F.lit(1))).alias("defect_rate_pct"),
@@ -67,12 +68,12 @@ def _kpi_columns() -> list[Column]:
 
 def production_kpis(filtered: DataFrame) -> DataFrame:
     """Units built (rows), defect %, mean cycle time and total downtime; no row when empty."""
-    return filtered.agg(*_kpi_columns()).where(F.col("total_units") > 0)
+    return filtered.agg(*kpi_columns()).where(F.col("total_units") > 0)
 
 
 def kpis_by_line(filtered: DataFrame) -> DataFrame:
     """``production_kpis`` for every assembly line with rows."""
-    return filtered.where(F.col("assembly_line").isNotNull()).groupBy("assembly_line").agg(*_kpi_columns())
+    return filtered.where(F.col("assembly_line").isNotNull()).groupBy("assembly_line").agg(*kpi_columns())
 
 
 def daily_torque_trend(filtered: DataFrame) -> DataFrame:

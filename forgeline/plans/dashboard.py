@@ -10,7 +10,6 @@ from forgeline.operators import dashboard as ops
 from forgeline.operators import views
 from forgeline.operators.dashboard import DateLike
 from forgeline.operators.joins import bounded_broadcast
-from forgeline.operators.views import chronological
 from forgeline.plans.common import dashboard_view_of, quality_view_of, stored
 
 

@@ -14,8 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forgeline.operators import cleaning, validation
-from forgeline.operators.dashboard import _kpi_columns
-from forgeline.operators.dimensions import line_to_machine
+from forgeline.operators.dashboard import kpi_columns
 from forgeline.operators.joins import bounded_broadcast
 from forgeline.operators.load import LoadPlan, plan_batch_load
 from forgeline.plans.common import stored
@@ -240,7 +239,7 @@ def post_load_line_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
         facts.join(lines, "machine_id", "inner")
         .where(F.col("assembly_line").isNotNull())
         .groupBy("assembly_line")
-        .agg(*_kpi_columns())
+        .agg(*kpi_columns())
         .orderBy("assembly_line")
     )
 
