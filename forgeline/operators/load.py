@@ -106,7 +106,11 @@ def fact_values(accepted: DataFrame, machines_after: DataFrame) -> DataFrame:
 
 
 def number_facts(values: DataFrame, max_production_id: int, batch_rank: str | None = None) -> DataFrame:
-    numbered = assign_serial_ids(values, fact_order(batch_rank), "production_id", max_production_id)
+    # Facts come from the stored parse through narrow steps, and re-sent
+    # copies of one record tie on every ordering column: split such runs.
+    numbered = assign_serial_ids(
+        values, fact_order(batch_rank), "production_id", max_production_id, split_ties=True
+    )
     return numbered.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in FACT_SCHEMA.fields])
 
 
