@@ -70,5 +70,11 @@ def exact_quantile(df: DataFrame, column: str, q: float) -> float | None:
     x0 = kth_smallest(df, column, k0, n)
     if frac == 0 or k0 + 1 >= n:
         return x0
-    x1 = kth_smallest(df, column, k0 + 1, n)
+    # Rank k0 + 1 is x0 again when more than k0 + 1 values are <= x0, else the
+    # next larger value: one aggregate instead of a second search.
+    v = F.col(column).cast("double")
+    around = df.where(v.isNotNull()).agg(
+        F.count_if(v <= F.lit(x0)).alias("at_most"), F.min(F.when(v > F.lit(x0), v)).alias("above")
+    ).first()
+    x1 = x0 if around["at_most"] >= k0 + 2 else around["above"]
     return x0 + frac * (x1 - x0)

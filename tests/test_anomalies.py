@@ -97,6 +97,13 @@ def test_exact_quantile_with_heavy_ties(spark):
     assert exact_quantile(df, "v", 0.5) == float(np.quantile(values, 0.5))
 
 
+def test_exact_quantile_interpolates_across_and_within_ties(spark):
+    for values in ([1.0] * 5 + [2.0] * 5, [1.0] * 6 + [2.0] * 4, [0.5, 0.5, 3.0, 7.0, 7.0, 7.0, 9.0]):
+        df = spark.createDataFrame([(v,) for v in values], "v double")
+        for q in (0.3, 0.45, 0.5, 0.55, 0.95):
+            assert exact_quantile(df, "v", q) == pytest.approx(float(np.quantile(values, q)), rel=1e-12)
+
+
 def test_detect_anomalies_keeps_every_zscore_flag(spark, small_dir):
     det = anomalies.detect_anomalies(spark, small_dir).toPandas()
     z = anomalies.zscore_anomalies(spark, small_dir).toPandas()
