@@ -39,6 +39,10 @@ SIGNATURE_LONGS = MINIMA * BITS // 64
 THRESHOLD_PERCENT = 75
 # Standard deviations of the estimate that a pair may lie below the threshold and still be confirmed exactly.
 SAFETY = 4.5
+# Buckets up to this size compare all their members at once; larger ones start with a single pivot.
+SMALL_BUCKET = 16
+# Each round takes so many times the pivots of the one before.
+MORE_PIVOTS = 64
 
 _RANDOM = np.random.default_rng(7)
 _FACTORS = _RANDOM.integers(0, 1 << 31, MINIMA, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
@@ -146,11 +150,16 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def _links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame | None:
-    """Component labels (``node``, ``label``) of the nodes in ``members``: ``key``, ``node`` and ``sketch``."""
+def _labels(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Component labels (``node``, ``label``) of the linked nodes.
+
+    ``members`` holds a row per bucket and node: ``key``, ``size`` of the bucket, ``node``,
+    ``label`` (the node itself at first) and ``sketch``.
+    """
     links, labels, pivots_per_key, rounds = None, None, 1, 0
-    while True:
-        slot = F.pmod(F.xxhash64("node", F.lit(rounds)), F.lit(pivots_per_key))
+    while labels is None or not members.isEmpty():
+        slots = F.when(F.col("size") <= SMALL_BUCKET, 4 * SMALL_BUCKET).otherwise(pivots_per_key)
+        slot = F.pmod(F.xxhash64("node", F.lit(rounds)), slots)
         pivots = materialize(
             members.groupBy("key", slot.alias("slot")).agg(F.min(F.struct("node", "label", "sketch")).alias("pivot")).select("key", "pivot"),
             "pivots",
@@ -170,12 +179,10 @@ def _links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame | Non
         rest = members.drop("label").join(
             pivots.select("key", F.col("pivot.node").alias("node")), ["key", "node"], "left_anti"
         ).join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
-        rest = materialize(rest, "near-members")
         open_keys = rest.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low <> high").select("key")
         members = materialize(rest.join(open_keys, "key", "left_semi"), "near-members")
-        if members.isEmpty():
-            return labels
-        pivots_per_key, rounds = pivots_per_key * 4, rounds + 1
+        pivots_per_key, rounds = pivots_per_key * MORE_PIVOTS, rounds + 1
+    return labels
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -197,21 +204,21 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     named = sketches.where("n_shingles > 0 AND id IS NOT NULL")
     sketch = F.struct("n_shingles", *[f"s{i}" for i in range(SIGNATURE_LONGS)])
     nodes = materialize(
-        named.groupBy("node").agg(F.min("id").alias("first_id"), F.count("*").alias("copies"), F.first(F.struct(sketch.alias("sketch"), "bands")).alias("x"))
-        .select("node", "first_id", "copies", "x.sketch", "x.bands"), "nodes",
+        named.groupBy("node").agg(F.min("id").alias("first_id"), F.first(F.struct(sketch.alias("sketch"), "bands")).alias("x"))
+        .select("node", "first_id", "x.sketch", "x.bands"), "nodes",
     )
     entries = nodes.select(F.explode("bands").alias("key"), "node")
-    shared = entries.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low <> high").select("key")
-    candidates = materialize(entries.join(shared, "key", "left_semi"), "candidates")
+    shared = entries.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
     members = materialize(
-        candidates.join(nodes.select("node", "sketch"), "node").withColumn("label", F.col("node")), "near-members"
+        entries.join(shared, "key").join(nodes.select("node", "first_id", "sketch"), "node").withColumn("label", F.col("node")),
+        "near-members",
     )
-    wanted = candidates.select("node").distinct().join(nodes, "node").select("node", F.col("first_id").alias("id"))
+    wanted = members.select("node", F.col("first_id").alias("id")).distinct()
     sets = materialize(
         docs.join(wanted, "id").select("node", "text").mapInArrow(_set_rows, "node long, key long, shingles array<long>")
         .where("node = key").select("node", "shingles"), "shingle-sets",
     )
-    labels = _links(members, sets, percent)
+    labels = _labels(members.drop("first_id"), sets, percent)
     labelled = nodes.select("node", "first_id").join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
     groups = labelled.groupBy("label").agg(F.min("first_id").alias("component_id"))
     component = materialize(labelled.join(groups, "label").select("node", "component_id"), "near-groups")
