@@ -76,7 +76,7 @@ def test_components_of_long_paths_and_stars(spark):
     star = [(1000, 1000 + i) for i in range(1, 300)] + [(5000, 5000)]
     found = {r.node: r.label for r in connected_components(spark.createDataFrame(path + star, "a long, b long")).collect()}
     assert len({found[i] for i in range(61)}) == 1 and len({found[i] for i in range(1000, 1300)}) == 1
-    assert found[0] != found[1000] and 5000 not in found
+    assert found[0] != found[1000] and found[5000] == 5000
 
 
 def test_query_matches_brute_force_on_documents(spark, small_dir):
