@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from forgeline.llm.tables import WORD_PATTERN, read_table
+from forgeline.sources.scratch import materialize
 
 SOURCE_WEIGHTS = (5, 2, 1)
 MIX_SHARE = 1.5
@@ -51,12 +52,17 @@ def source_targets(sources: DataFrame, weights: tuple = SOURCE_WEIGHTS, share: f
     )
 
 
-def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
+def word_count(text: Column) -> Column:
+    """The number of words of ``text``, 0 for null."""
+    return F.coalesce(F.regexp_count(text, F.lit(WORD_PATTERN)), F.lit(0)).cast("long")
+
+
+def mix(docs: DataFrame, id_col: str = "doc_id", source_col: str = "source", size: Column | None = None,
         quality: Column | None = None, carry: list[str] | None = None, seed: int = 0) -> DataFrame:
     """Decide how often each document enters the mix.
 
     Returns one row per input row: ``row`` (a struct of the columns in ``carry``, all by
-    default), ``size`` (its number of words), ``source_size`` and ``target`` of its source,
+    default), ``size`` (by default the number of words in ``text``), ``source_size`` and ``target`` of its source,
     and ``repeats``, which is 0, 1 or 2. ``quality`` is a positive weight; a document of
     twice the weight is about twice as likely to be in a partial pass. The last document
     of a partial pass is taken if more than half of it fits, so a source misses its target
@@ -74,7 +80,7 @@ def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_
         F.struct(*[docs[f"`{c}`"] for c in (docs.columns if carry is None else carry)]).alias("row"),
         docs[f"`{id_col}`"].cast("string").alias("id"),
         docs[f"`{source_col}`"].cast("string").alias("source"),
-        F.coalesce(F.regexp_count(docs[f"`{text_col}`"], F.lit(WORD_PATTERN)), F.lit(0)).cast("long").alias("size"),
+        (word_count(docs["text"]) if size is None else size).alias("size"),
         (-F.log(uniform) / weight).alias("key"),
     ).withColumn("range", F.floor((1 - F.exp(-F.col("key"))) * KEY_RANGES).cast("int"))
     ranges = rows.groupBy("source", "range").agg(F.sum("size").alias("range_size"))
@@ -114,8 +120,9 @@ def mixed_documents(docs: DataFrame, seed: int = 0) -> DataFrame:
 
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document enter the training mix."""
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "source")
-    docs = with_labelled_quality(docs, read_table(spark, data_dir, "labels"))
-    return mix(docs, quality=docs["quality_weight"], carry=["doc_id"]).select(
+    # Words are counted first and once, so that no text moves and later steps read four narrow columns.
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "source", word_count(F.col("text")).alias("words"))
+    docs = materialize(with_labelled_quality(docs, read_table(spark, data_dir, "labels")), "sized-documents")
+    return mix(docs, size=docs["words"], quality=docs["quality_weight"], carry=["doc_id"]).select(
         "row.doc_id", "size", "source_size", "target", (F.col("size") * F.col("repeats")).alias("taken")
     )
