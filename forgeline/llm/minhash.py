@@ -2,8 +2,9 @@
 
 A document is the set of its distinct runs of five words. 128 minima of random
 hashes sketch the set. Documents that agree on all four minima of one of 32 bands
-become candidates, two low bits of every minimum estimate the similarity of each
-candidate pair, and pairs that may reach the threshold are confirmed on full sets.
+become candidates. These get a signature of the two low bits of 1,024 minima, which
+estimates the similarity of each candidate pair, and pairs that may reach the
+threshold are confirmed on full sets.
 
 A pair at the threshold of 0.75 shares no band with probability 5e-6, and its
 estimate falls below the cut with probability under 1e-5; more similar pairs are
@@ -35,7 +36,8 @@ SHINGLE = 5
 BANDS, ROWS = 32, 4
 MINIMA = BANDS * ROWS
 BITS = 2
-SIGNATURE_LONGS = MINIMA * BITS // 64
+SIGNATURE_MINIMA = 1024
+SIGNATURE_LONGS = SIGNATURE_MINIMA * BITS // 64
 THRESHOLD_PERCENT = 75
 # Standard deviations of the estimate that a pair may lie below the threshold and still be confirmed exactly.
 SAFETY = 4.5
@@ -45,8 +47,8 @@ SMALL_BUCKET = 16
 MORE_PIVOTS = 64
 
 _RANDOM = np.random.default_rng(7)
-_FACTORS = _RANDOM.integers(0, 1 << 31, MINIMA, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
-_SHIFTS = _RANDOM.integers(0, 1 << 32, MINIMA, dtype=np.uint32)
+_FACTORS = _RANDOM.integers(0, 1 << 31, SIGNATURE_MINIMA, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
+_SHIFTS = _RANDOM.integers(0, 1 << 32, SIGNATURE_MINIMA, dtype=np.uint32)
 _PLACE = _RANDOM.integers(0, 1 << 63, SHINGLE, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _BAND_ROW = _RANDOM.integers(0, 1 << 63, (BANDS, ROWS), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -74,34 +76,29 @@ def set_key(shingles: np.ndarray) -> np.uint64:
     return mix(np.array([mix(shingles + np.uint64(1)).sum(dtype=np.uint64) + np.uint64(len(shingles))], np.uint64))[0]
 
 
-def minima(shingles: np.ndarray) -> np.ndarray:
+def minima(shingles: np.ndarray, n: int) -> np.ndarray:
+    """The smallest value of the set under each of ``n`` random hashes."""
     low = (shingles >> np.uint64(32)).astype(np.uint32)
-    best = np.full(MINIMA, 0xFFFFFFFF, np.uint32)
-    for i in range(0, len(low), 512):
-        values = np.multiply.outer(_FACTORS, low[i : i + 512])
-        values += _SHIFTS[:, None]
+    best = np.full(n, 0xFFFFFFFF, np.uint32)
+    step = 65_536 // n
+    for i in range(0, len(low), step):
+        values = np.multiply.outer(_FACTORS[:n], low[i : i + step])
+        values += _SHIFTS[:n, None]
         np.minimum(best, values.min(axis=1), out=best)
     return best
 
 
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    names = ["id", "n_shingles", "node", "bands", *[f"s{i}" for i in range(SIGNATURE_LONGS)]]
     for batch in batches:
         for part in slices(batch):
             sets = list(shingle_sets(part.column("text")))
-            lowest = np.stack([minima(s) for s in sets])
-            rows = lowest.reshape(-1, BANDS, ROWS).astype(np.uint64)
+            rows = np.stack([minima(s, MINIMA) for s in sets]).reshape(-1, BANDS, ROWS).astype(np.uint64)
             keys = mix((rows * _BAND_ROW).sum(axis=2, dtype=np.uint64) + np.arange(BANDS, dtype=np.uint64))
-            bits = (lowest[:, :, None] >> np.arange(BITS, dtype=np.uint32) & np.uint32(1)).astype(np.uint8)
-            packed = np.packbits(bits.reshape(len(sets), -1), axis=1, bitorder="little").view(np.int64)
+            offsets = pa.array(np.arange(0, len(sets) * BANDS + 1, BANDS, dtype=np.int32))
             yield pa.RecordBatch.from_arrays(
-                [
-                    part.column("id"),
-                    pa.array([len(s) for s in sets], pa.int64()),
-                    as_long(np.array([set_key(s) for s in sets], np.uint64)),
-                    pa.ListArray.from_arrays(pa.array(np.arange(0, len(sets) * BANDS + 1, BANDS, dtype=np.int32)), as_long(keys.ravel())),
-                    *[pa.array(np.ascontiguousarray(packed[:, i])) for i in range(SIGNATURE_LONGS)],
-                ], names,
+                [part.column("id"), pa.array([len(s) for s in sets], pa.int64()),
+                 as_long(np.array([set_key(s) for s in sets], np.uint64)), pa.ListArray.from_arrays(offsets, as_long(keys.ravel()))],
+                ["id", "n_shingles", "node", "bands"],
             )
 
 
@@ -110,14 +107,23 @@ def _set_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batch):
             sets = list(shingle_sets(part.column("text")))
             offsets = np.concatenate([[0], np.cumsum([len(s) for s in sets])]).astype(np.int32)
+            lowest = np.stack([minima(s, SIGNATURE_MINIMA) for s in sets])
+            bits = (lowest[:, :, None] >> np.arange(BITS, dtype=np.uint32) & np.uint32(1)).astype(np.uint8)
+            packed = np.packbits(bits.reshape(len(sets), -1), axis=1, bitorder="little").view(np.int64)
             yield pa.RecordBatch.from_arrays(
                 [part.column("node"), as_long(np.array([set_key(s) for s in sets], np.uint64)),
-                 pa.ListArray.from_arrays(pa.array(offsets), as_long(np.concatenate(sets)))],
-                ["node", "key", "shingles"],
+                 pa.ListArray.from_arrays(pa.array(offsets), as_long(np.concatenate(sets))),
+                 *[pa.array(np.ascontiguousarray(packed[:, i])) for i in range(SIGNATURE_LONGS)]],
+                ["node", "key", "shingles", *[f"s{i}" for i in range(SIGNATURE_LONGS)]],
             )
 
 
-def estimated_similarity(left: str, right: str) -> Column:
+def may_reach(left: str, right: str, percent: int, longs: int) -> Column:
+    """Whether the first ``longs`` numbers of two signatures leave it possible that a pair reaches the threshold."""
+    return estimated_similarity(left, right, longs) >= lowest_estimate(percent, longs * 64 // BITS)
+
+
+def estimated_similarity(left: str, right: str, longs: int = SIGNATURE_LONGS) -> Column:
     """Jaccard similarity from the packed low bits, corrected for minima that agree by chance."""
     pairs_of_bits = int("01" * 32, 2)
 
@@ -125,16 +131,16 @@ def estimated_similarity(left: str, right: str) -> Column:
         x = F.col(f"{left}.s{i}").bitwiseXOR(F.col(f"{right}.s{i}"))
         return F.bit_count(x.bitwiseOR(F.shiftrightunsigned(x, 1)).bitwiseAND(F.lit(pairs_of_bits)))
 
-    agreeing = 1 - reduce(Column.__add__, [differing(i) for i in range(SIGNATURE_LONGS)]) / MINIMA
+    agreeing = 1 - reduce(Column.__add__, [differing(i) for i in range(longs)]) / (longs * 64 // BITS)
     chance = 2.0**-BITS
     return (agreeing - chance) / (1 - chance)
 
 
-def lowest_estimate(percent: int) -> float:
+def lowest_estimate(percent: int, minima_used: int = SIGNATURE_MINIMA) -> float:
     """The estimate below which a pair at the threshold practically never falls."""
     chance = 2.0**-BITS
     agreeing = percent / 100 + (1 - percent / 100) * chance
-    return percent / 100 - SAFETY * (agreeing * (1 - agreeing) / MINIMA) ** 0.5 / (1 - chance)
+    return percent / 100 - SAFETY * (agreeing * (1 - agreeing) / minima_used) ** 0.5 / (1 - chance)
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -169,7 +175,7 @@ def _labels(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             members.join(pivots, "key")
             .where(F.col("label") != F.col("pivot.label"))
             .where((100 * n >= percent * m) & (100 * m >= percent * n))
-            .where(estimated_similarity("sketch", "pivot.sketch") >= lowest_estimate(percent))
+            .where(may_reach("sketch", "pivot.sketch", percent, 4) & may_reach("sketch", "pivot.sketch", percent, SIGNATURE_LONGS))
             .select(F.least("node", "pivot.node").alias("a"), F.greatest("node", "pivot.node").alias("b")).distinct()
         )
         found = materialize(_confirmed(pairs, sets, percent), "near-links")
@@ -197,28 +203,26 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     Rows repeated with one id share its fate. An empty table gives an empty result.
     """
     docs = id_and_text(docs, id_col, text_col)
-    signature = ", ".join(f"s{i} long" for i in range(SIGNATURE_LONGS))
-    sketches = materialize(
-        docs.mapInArrow(_sketch, f"id long, n_shingles long, node long, bands array<long>, {signature}"), "sketches"
-    )
-    named = sketches.where("n_shingles > 0 AND id IS NOT NULL")
-    sketch = F.struct("n_shingles", *[f"s{i}" for i in range(SIGNATURE_LONGS)])
+    sketches = materialize(docs.mapInArrow(_sketch, "id long, n_shingles long, node long, bands array<long>"), "sketches")
     nodes = materialize(
-        named.groupBy("node").agg(F.min("id").alias("first_id"), F.first(F.struct(sketch.alias("sketch"), "bands")).alias("x"))
-        .select("node", "first_id", "x.sketch", "x.bands"), "nodes",
+        sketches.where("n_shingles > 0 AND id IS NOT NULL").groupBy("node")
+        .agg(F.min("id").alias("first_id"), F.first("bands").alias("bands")), "nodes",
     )
-    entries = nodes.select(F.explode("bands").alias("key"), "node")
+    entries = nodes.select(F.explode("bands").alias("key"), "node", "first_id")
     shared = entries.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
-    members = materialize(
-        entries.join(shared, "key").join(nodes.select("node", "first_id", "sketch"), "node").withColumn("label", F.col("node")),
-        "near-members",
-    )
-    wanted = members.select("node", F.col("first_id").alias("id")).distinct()
+    candidates = materialize(entries.join(shared, "key"), "candidates")
+    signature = [f"s{i}" for i in range(SIGNATURE_LONGS)]
+    wanted = candidates.select("node", F.col("first_id").alias("id")).distinct()
     sets = materialize(
-        docs.join(wanted, "id").select("node", "text").mapInArrow(_set_rows, "node long, key long, shingles array<long>")
-        .where("node = key").select("node", "shingles"), "shingle-sets",
+        docs.join(wanted, "id").select("node", "text")
+        .mapInArrow(_set_rows, f"node long, key long, shingles array<long>, {', '.join(f'{s} long' for s in signature)}").where("node = key")
+        .select("node", "shingles", F.struct(F.size("shingles").alias("n_shingles"), *signature).alias("sketch")), "shingle-sets",
+    )
+    members = materialize(
+        candidates.join(sets.select("node", "sketch").dropDuplicates(["node"]), "node")
+        .select("key", "size", "node", F.col("node").alias("label"), "sketch"), "near-members",
     )
-    labels = _labels(members.drop("first_id"), sets, percent)
+    labels = _labels(members, sets, percent)
     labelled = nodes.select("node", "first_id").join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
     groups = labelled.groupBy("label").agg(F.min("first_id").alias("component_id"))
     component = materialize(labelled.join(groups, "label").select("node", "component_id"), "near-groups")
