@@ -29,6 +29,8 @@ PRIOR_DOCUMENTS, PRIOR_SHARE = 5.0, 0.05
 # Ordinary words cost a little, so that a segment ends where toxic words end.
 DRIFT = 0.5
 LARGEST_SCORE = 6.0
+# At most about so many labels are used. They are sent to every task, so that no text has to move to its label.
+LABELS = 50_000
 # At most about so many labelled documents fit the null distribution and the calibration.
 CALIBRATION_DOCUMENTS = 20_000
 
@@ -220,8 +222,10 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is toxic, and where."""
     docs = id_and_text(read_table(spark, data_dir, "documents"))
     labels = read_table(spark, data_dir, "labels").where(~held_out(F.col("doc_id")) & F.col("toxic").isNotNull())
+    share = LABELS / max(1, labels.count())
+    labels = labels.where(F.pmod(F.xxhash64("doc_id", F.lit("labels")), F.lit(1_000_000)) < share * 1_000_000)
     labels = labels.groupBy(F.col("doc_id").alias("id")).agg(F.max("toxic").alias("toxic"))
-    model = fit_toxicity_model(docs.join(labels, "id", "left"))
+    model = fit_toxicity_model(docs.join(F.broadcast(labels), "id", "left"))
     return score_toxicity(docs, model, "id").select(
         F.col("id").alias("doc_id"), held_out(F.col("id")).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "passages"
     )
