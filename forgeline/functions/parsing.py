@@ -40,12 +40,15 @@ NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 # 32 hexadecimal digits in groups 8-4-4-4-12, optionally wrapped in braces.
 UUID_PATTERN = r"^(\{[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}\}|[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12})$"
 
-# yyyy-MM-dd, optionally a space or T and HH:mm:ss with a fraction, then an
-# optional Z or +HH:MM / -HH:MM offset.
+# The same digits as the warehouse stores them, without braces.
+STORED_UUID_PATTERN = r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}$"
+
+# yyyy-MM-dd, optionally a space or T and HH:mm:ss with a fraction and a Z or
+# +HH:MM / -HH:MM offset. A date alone has no offset.
 TIMESTAMP_PATTERN = (
     r"^([0-9]{4}-[0-9]{2}-[0-9]{2})"
-    r"(?:[ T]([0-9]{2}:[0-9]{2}:[0-9]{2})(?:\.([0-9]+))?)?"
-    r"(Z|[+-][0-9]{2}:[0-9]{2})?$"
+    r"(?:[ T]([0-9]{2}:[0-9]{2}:[0-9]{2})(?:\.([0-9]+))?"
+    r"(Z|[+-][0-9]{2}:[0-9]{2})?)?$"
 )
 
 # Boolean words accepted for the defect flag, compared in lower case.

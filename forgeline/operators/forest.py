@@ -198,8 +198,11 @@ def fit_isolation_forest(
         return spark.createDataFrame([], NODE_SCHEMA), 0
     pool_size = int(min(n, trees * psi))
     order = F.xxhash64(F.lit(seed), F.col(key))
-    # Top-k by hash: each task keeps its pool_size smallest, then one merge.
-    pool = features.select(key, *feature_cols, order.alias("__h")).orderBy("__h", key).limit(pool_size)
+    # The pool is the pool_size smallest hashes. A cut that leaves slightly more rows than that (by six
+    # standard deviations) is applied first, so that the final merge gets about the pool and no more.
+    share = min(1.0, (pool_size + 6 * math.sqrt(pool_size) + 100) / n)
+    cut = min(2**63 - 1, int(share * 2**64) - 2**63)
+    pool = features.select(key, *feature_cols, order.alias("__h")).where(F.col("__h") <= cut).orderBy("__h", key).limit(pool_size)
     # The pool holds at most trees x sample_size rows, so ranking it in one
     # ordered window is bounded.
     ranked = pool.select(

@@ -72,15 +72,16 @@ def stage_rows(raw: DataFrame, line_range: tuple[int, int] = validation.LINE_RAN
     # One row per refused file and rule: small, and read three times below.
     rejections = materialize(validation.batch_load_rejections(cleaned, line_range), "rejections")
     refused_files = bounded_broadcast(
-        rejections.select("batch_file").distinct().withColumn("__refused", F.lit(True))
+        rejections.select(F.col("batch_file").alias("__file")).distinct().withColumn("__refused", F.lit(True))
     )
     staged = (
-        parsed.join(refused_files, "batch_file", "left")
+        # Rows without a file form one batch, which is refused whole too.
+        parsed.join(refused_files, F.col("batch_file").eqNullSafe(F.col("__file")), "left")
         .withColumn(
             "reason",
             F.when(F.col("reason").isNull() & F.col("__refused"), F.lit("batch_rejected")).otherwise(F.col("reason")),
         )
-        .drop("__refused")
+        .drop("__refused", "__file")
     )
     return staged, rejections
 

@@ -57,12 +57,18 @@ def defect_rate_by_line(view: DataFrame) -> DataFrame:
     )
 
 
+def mean_torque() -> Column:
+    """The mean torque, summed and divided in decimals, so that equal means are equal numbers."""
+    total = F.sum(F.col("torque_value").cast("decimal(10,2)"))
+    return (total / F.count("torque_value").cast("decimal(20,0)")).cast("double")
+
+
 def avg_torque_by_machine(view: DataFrame) -> DataFrame:
     """Mean stored torque (as double) and volume per machine."""
     return (
         view.where(F.col("machine_id").isNotNull())
         .groupBy("machine_id")
-        .agg(F.avg(F.col("torque_value").cast("double")).alias("avg_torque"), F.count(F.lit(1)).alias("count"))
+        .agg(mean_torque().alias("avg_torque"), F.count(F.lit(1)).alias("count"))
     )
 
 
@@ -92,7 +98,7 @@ def torque_drift(view: DataFrame, key: str = "machine_id", threshold: float = 3.
     means = (
         view.where(F.col(key).isNotNull())
         .groupBy(key)
-        .agg(F.avg(F.col("torque_value").cast("double")).alias("avg_torque"))
+        .agg(mean_torque().alias("avg_torque"))
     )
     return group_drift(means, key, threshold)
 

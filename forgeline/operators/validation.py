@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forgeline.functions.numeric import round_half_away
-from forgeline.functions.parsing import UUID_PATTERN
+from forgeline.functions.parsing import STORED_UUID_PATTERN, UUID_PATTERN
 from forgeline.schemas import FACT_COLUMNS, MEASURES
 
 DECIMAL_LIMIT = 100_000_000  # decimal(10,2) holds values below 10^8
@@ -111,7 +111,7 @@ def constraint_violations(
         "production_facts",
         {
             "not_null": any_null(facts, FACT_COLUMNS),
-            "uuid_format": F.col("engine_id").isNotNull() & ~F.coalesce(F.col("engine_id").rlike(UUID_PATTERN), F.lit(False)),
+            "uuid_format": F.col("engine_id").isNotNull() & ~F.coalesce(F.col("engine_id").rlike(STORED_UUID_PATTERN), F.lit(False)),
             "decimal_range": reduce(lambda a, b: a | b, [F.coalesce(F.abs(F.col(m)) >= DECIMAL_LIMIT, F.lit(False)) for m in MEASURES]),
         },
     )

@@ -149,7 +149,7 @@ def _detect_and_log(warehouse: Warehouse, settings: DetectionSettings, started:
     )
     rows = numbered.withColumn("torque_zscore", round_half_away("torque_zscore", 4, precision=12)).withColumn(
         "iforest_score", round_half_away("iforest_score", 6, precision=12)
-    ).withColumn("detected_at", F.lit(started).cast("timestamp_ntz"))
+    ).withColumn("detected_at", F.lit(started.replace(tzinfo=None).isoformat(sep=" ")).cast("timestamp_ntz"))
     typed = rows.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in ANOMALY_SCHEMA.fields])
     path = warehouse.write_segment("production_anomalies", typed)
     warehouse.commit(appends={"production_anomalies": [path]})
@@ -161,3 +161,9 @@ def anomaly_detection_job(spark: SparkSession, data_dir: str) -> DataFrame:
     from forgeline.plans.load import fresh_warehouse
 
     return run_detection(fresh_warehouse(spark, data_dir)).orderBy("anomaly_id")
+
+
+def orphan_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Logged production ids that no stored fact has, with the number of log rows that carry each."""
+    logged = spark.read.parquet(f"{data_dir}/logged_anomalies.parquet").groupBy("production_id").agg(F.count("*").alias("anomalies"))
+    return logged.join(spark.read.parquet(f"{data_dir}/production_facts.parquet").select("production_id"), "production_id", "left_anti")

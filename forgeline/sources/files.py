@@ -20,38 +20,6 @@ def _fs_and_path(spark: SparkSession, path: str):
     return jpath.getFileSystem(conf), jpath, jvm
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, jpath, _ = _fs_and_path(spark, path)
-    return bool(fs.exists(jpath))
-
-
-def write_text_atomically(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file by writing a sibling and renaming it over ``path``."""
-    fs, jpath, jvm = _fs_and_path(spark, path)
-    tmp = jvm.org.apache.hadoop.fs.Path(f"{path}.{uuid.uuid4().hex}.tmp")
-    out = fs.create(tmp, True)
-    out.write(bytearray(text.encode("utf-8")))
-    out.close()
-    if fs.exists(jpath):
-        fs.delete(jpath, False)
-    fs.rename(tmp, jpath)
-
-
-def read_text(spark: SparkSession, path: str) -> str | None:
-    fs, jpath, jvm = _fs_and_path(spark, path)
-    if not fs.exists(jpath):
-        return None
-    stream = fs.open(jpath)
-    reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-    lines = []
-    line = reader.readLine()
-    while line is not None:
-        lines.append(line)
-        line = reader.readLine()
-    reader.close()
-    return "\n".join(lines)
-
-
 def write_single_csv(df: DataFrame, path: str) -> str:
     """Write ``df`` (already small and ordered) as one headered CSV at ``path``.
 

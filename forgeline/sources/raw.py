@@ -26,11 +26,6 @@ def require_columns(df: DataFrame, required: tuple[str, ...] = RAW_COLUMNS) -> D
     return df
 
 
-def read_landing_table(spark: SparkSession, path: str) -> DataFrame:
-    """The Parquet landing table of raw rows (one row per exported CSV line)."""
-    return spark.read.parquet(path)
-
-
 def read_gateway_csv(spark: SparkSession, path: str, batch_file_column: bool = True) -> DataFrame:
     """Headered gateway CSV files, every column as text, bound by name.
 

@@ -15,12 +15,14 @@ would otherwise accumulate one set per micro-batch.
 from __future__ import annotations
 
 import contextlib
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from forgeline.session import new_run_dir
 
-_SCOPES: list[list[str]] = []
+# The folders made in the innermost scope. Each thread has its own, as a stream's batches run beside other jobs.
+_MADE: ContextVar[list[str] | None] = ContextVar("made", default=None)
 
 
 def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
@@ -28,8 +30,9 @@ def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
     spark = df.sparkSession
     path = new_run_dir(spark, label)
     df.write.parquet(path)
-    if _SCOPES:
-        _SCOPES[-1].append(path)
+    made = _MADE.get()
+    if made is not None:
+        made.append(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
@@ -37,11 +40,11 @@ def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
 def scratch_scope(spark: SparkSession):
     """Remove the folders ``materialize`` creates inside the block when it ends."""
     made: list[str] = []
-    _SCOPES.append(made)
+    outer = _MADE.set(made)
     try:
         yield made
     finally:
-        _SCOPES.pop()
+        _MADE.reset(outer)
         jvm = spark.sparkContext._jvm
         conf = spark.sparkContext._jsc.hadoopConfiguration()
         for path in made:

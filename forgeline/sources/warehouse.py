@@ -3,8 +3,8 @@
 Each table is a list of Parquet folders ("segments"). The lists of all
 tables live in one small JSON manifest per warehouse version,
 ``<root>/_versions/<n>.json``. A write adds segment folders first and then
-publishes version n+1 by creating its manifest file, which fails if another
-writer created it first. Readers use the highest version, so a load becomes
+publishes version n+1 by renaming a finished manifest to its final name, which
+fails if another writer was first. Readers use the highest version, so a load becomes
 visible in every table at once, and a job that stops half-way leaves only
 unreferenced folders behind.
 
@@ -18,6 +18,7 @@ import json
 import os
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 from forgeline.schemas import WAREHOUSE_SCHEMAS
@@ -37,6 +38,8 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        # The version that the running load was planned on; commits build on it.
+        self._planned: int | None = None
         jvm = spark.sparkContext._jvm
         self._jvm = jvm
         self._Path = jvm.org.apache.hadoop.fs.Path
@@ -72,12 +75,23 @@ class Warehouse:
     def _publish(self, manifest: dict, expected_version: int) -> int:
         target = self._Path(f"{self._versions_dir()}/{expected_version + 1:010d}.json")
         self._fs.mkdirs(self._Path(self._versions_dir()))
-        try:
-            out = self._fs.create(target, False)
-        except Exception as exc:  # the file exists: someone else committed
-            raise CommitConflict(f"version {expected_version + 1} already exists") from exc
+        # Written under another name first, so that a stop half-way leaves the newest version readable.
+        draft = self._Path(f"{self._versions_dir()}/{uuid.uuid4().hex}.draft")
+        out = self._fs.create(draft, False)
         out.write(bytearray(json.dumps(manifest, indent=1, sort_keys=True).encode("utf-8")))
         out.close()
+        hadoop_fs = self._jvm.org.apache.hadoop.fs
+        keep_existing = self.spark.sparkContext._gateway.new_array(hadoop_fs.Options.Rename, 1)
+        keep_existing[0] = hadoop_fs.Options.Rename.NONE
+        context = hadoop_fs.FileContext.getFileContext(self._fs.getUri(), self._fs.getConf())
+        try:
+            context.rename(self._fs.makeQualified(draft), self._fs.makeQualified(target), keep_existing)
+        except Py4JJavaError as exc:
+            self._fs.delete(draft, False)
+            if self._fs.exists(target):
+                raise CommitConflict(f"version {expected_version + 1} already exists") from exc
+            raise
+        self._planned = None
         return expected_version + 1
 
     # -- reading ------------------------------------------------------------------
@@ -104,8 +118,13 @@ class Warehouse:
         return df
 
     def stored(self) -> StoredTables:
-        """The star tables as a read-only view for planning a load."""
-        tables = self.manifest()["tables"]
+        """The star tables as a read-only view for planning a load.
+
+        The next commit builds on the version seen here, and fails if another writer
+        has published one since.
+        """
+        self._planned = self.version()
+        tables = self.manifest(self._planned)["tables"]
         return StoredTables(self.spark, {t: list(tables.get(t, [])) for t in WAREHOUSE_SCHEMAS})
 
     # -- writing ------------------------------------------------------------------
@@ -123,7 +142,7 @@ class Warehouse:
         counters: dict[str, int] | None = None,
     ) -> int:
         """Publish a new version adding and replacing segments of several tables."""
-        base_version = self.version()
+        base_version = self.version() if self._planned is None else self._planned
         manifest = self.manifest(base_version)
         tables = {k: list(v) for k, v in manifest["tables"].items()}
         for table, paths in (replaces or {}).items():
@@ -135,13 +154,12 @@ class Warehouse:
         merged_counters.update(counters or {})
         return self._publish({"tables": tables, "counters": merged_counters}, base_version)
 
-    def create_tables(self, schemas: dict) -> int:
-        """Make sure the tables exist (empty when new), in one commit."""
-        manifest = self.manifest()
-        missing = {t: [] for t in schemas if t not in manifest["tables"]}
-        if not missing:
-            return self.version()
-        return self.commit(replaces=missing)
+    def require_tables(self, tables: tuple[str, ...]) -> None:
+        """Fail naming every one of ``tables`` that the warehouse lacks, such as when its path is mistyped."""
+        present = self.manifest()["tables"]
+        missing = sorted(t for t in tables if t not in present)
+        if missing:
+            raise ValueError(f"The warehouse at {self.root} lacks the tables {missing}")
 
     def compact(self, table: str, files: int | None = None, schema=None) -> int:
         """Rewrite a table's segments as one segment and publish it.

@@ -32,7 +32,10 @@ def landing_stream(
     CSV files carry only the nine data columns; the file's path and landing
     time then come from the file itself.
     """
-    reader = spark.readStream.option("maxFilesPerTrigger", files_per_trigger).option("latestFirst", False)
+    # By default the file source drops files over a week older than the newest one; a late file must still load.
+    reader = (
+        spark.readStream.option("maxFilesPerTrigger", files_per_trigger).option("latestFirst", False).option("maxFileAge", "36500d")
+    )
     if file_format == "csv":
         schema = ", ".join(f"`{c}` string" for c in RAW_COLUMNS)
         stream = reader.schema(schema).option("header", True).csv(landing_path)
