@@ -2,10 +2,11 @@
 
 Random projection trees deal the vectors into leaves, and each vector's nearest others
 in its leaf start its neighbour list. Then lists grow through neighbours of neighbours:
-two vectors that share a neighbour are compared. A vector whose list is longer than what
-a round looks at is saturated, and the next round looks at twice as much. Rounds end
-when they find hardly anything new. A sample of vectors is then compared with all others;
-while too many of its links are missing, more trees and rounds follow.
+two vectors that share a neighbour are compared, until rounds find hardly anything new.
+A vector with as many links as a round looks at is saturated and may have more. Its list
+is enlarged to all members of its component, which are compared in blocks. A sample of
+vectors is compared with all others; while too many of its links lead out of their
+component, more trees, longer lists and more rounds follow.
 """
 
 from __future__ import annotations
@@ -28,6 +29,8 @@ LEAF, BLOCK = 256, 1024
 TREES = 8
 LIST = 16
 AUDITED, RECALL, MORE_TREES = 200, 0.99, 6
+# Vectors of one component that a task compares with as many others.
+COUNTED = 4096
 
 
 def unit_vectors(vectors: DataFrame, id_col: str, vector_col: str) -> DataFrame:
@@ -86,26 +89,75 @@ def _with_cosine(pairs: DataFrame, units: DataFrame) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").select("a", "b", cosine("x", "y").alias("cosine")).where(F.col("cosine") >= BRIDGE)
 
 
-def _descend(edges: DataFrame, units: DataFrame) -> DataFrame:
-    """Compare neighbours of neighbours until rounds find under a thousandth more links."""
-    looked_at, links = LIST, edges.where(F.col("cosine") >= THRESHOLD).count()
+def _descend(edges: DataFrame, units: DataFrame, looked_at: int) -> DataFrame:
+    """Compare neighbours of neighbours until a round finds under a thousandth more links.
+
+    Two vectors with saturated lists aren't compared here: ``count_links`` enlarges their lists.
+    """
+    links = edges.where(F.col("cosine") >= THRESHOLD).count()
     while True:
-        ends = edges.select(F.col("a").alias("via"), F.col("b").alias("end")).unionByName(edges.select(F.col("b").alias("via"), F.col("a").alias("end")))
-        degrees = ends.groupBy("via").agg(F.count("*").alias("degree"))
-        # Of a saturated list, each round looks at another random part.
-        draw = F.pmod(F.xxhash64("via", "end", F.lit(looked_at)), F.lit(1 << 30)) / float(1 << 30)
-        some = materialize(ends.join(degrees, "via").where(draw * F.col("degree") < looked_at).select("via", "end"), "neighbour-lists")
-        pairs = some.select("via", F.col("end").alias("a")).join(some.select("via", F.col("end").alias("b")), "via").where("a < b")
-        new = _with_cosine(pairs.select("a", "b").distinct().join(edges, ["a", "b"], "left_anti"), units)
-        edges = materialize(edges.unionByName(new), "neighbours")
+        ends = edges.select(F.col("a").alias("via"), F.col("b").alias("end"), "cosine").unionByName(
+            edges.select(F.col("b").alias("via"), F.col("a").alias("end"), "cosine")
+        )
+        degrees = materialize(
+            ends.groupBy("via").agg(F.count("*").alias("degree"), (F.count_if(F.col("cosine") >= THRESHOLD) >= looked_at).alias("saturated")), "degrees"
+        )
+        # Of a long list, each round looks at another random part.
+        draw = F.pmod(F.xxhash64("via", "end", F.lit(links)), F.lit(1 << 30)) / float(1 << 30)
+        some = materialize(
+            ends.join(degrees.drop("saturated"), "via").where(draw * F.col("degree") < looked_at)
+            .join(degrees.select(F.col("via").alias("end"), "saturated"), "end").select("via", "end", "saturated"), "neighbour-lists",
+        )
+        left, right = (some.select("via", F.col("end").alias(x), F.col("saturated").alias(f"full_{x}")) for x in "ab")
+        pairs = left.join(right, "via").where("a < b AND NOT (full_a AND full_b)").select("a", "b").distinct()
+        edges = materialize(edges.unionByName(_with_cosine(pairs.join(edges, ["a", "b"], "left_anti"), units)), "neighbours")
         now = edges.where(F.col("cosine") >= THRESHOLD).count()
         if now - links <= now / 1000:
             return edges
-        looked_at, links = looked_at * 2, now
+        links = now
+
 
+def count_links(labels: DataFrame, units: DataFrame) -> DataFrame:
+    """How many others of its component each vector links with: ``node`` and ``n_links``.
+
+    A saturated list may lack links, so members of a component are compared with each other, in
+    blocks of ``COUNTED`` vectors. Tasks return a count per vector and pair of blocks, never the
+    pairs of vectors. Small components share a task.
+    """
+    parts = F.ceil(F.col("size") / COUNTED)
+    sized = labels.join(labels.groupBy("label").agg(F.count("*").alias("size")), "label").withColumn("parts", parts)
+    tasks = -(-max(1, labels.count()) // COUNTED)
+    part = F.pmod(F.xxhash64("node"), F.col("parts"))
+    blocks = F.transform(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1), lambda other: F.struct(F.least("part", other).alias("p"), F.greatest("part", other).alias("q")))
+    home = F.when(F.col("parts") == 1, F.pmod(F.xxhash64("label"), F.lit(tasks))).otherwise(F.col("label"))
+    met = (
+        sized.withColumn("part", part).withColumn("home", home).withColumn("block", F.explode(blocks))
+        .join(units.withColumnRenamed("id", "node"), "node")
+        .select("node", "label", "part", "parts", "home", "block.p", "block.q", F.size("unit").alias("width"), "unit")
+    )
 
-def recall(edges: DataFrame, units: DataFrame) -> float:
-    """Share of the links of up to ``AUDITED`` random vectors, found by comparing them with all, that ``edges`` has."""
+    def count(key: tuple, frame: pd.DataFrame) -> pd.DataFrame:
+        p, q = key[2], key[3]
+        first, second = frame[frame["part"] == p], frame[frame["part"] == q]
+        rows, columns = np.zeros(len(first), np.int64), np.zeros(len(second), np.int64)
+        if len(first) and len(second):
+            right, right_label = np.stack(second["unit"]), second["label"].to_numpy()
+            for i in range(0, len(first), 512):
+                some = first.iloc[i : i + 512]
+                near = (np.stack(some["unit"]) @ right.T >= THRESHOLD) & (some["label"].to_numpy()[:, None] == right_label)
+                if p == q:
+                    near[np.arange(len(some)), np.arange(i, i + len(some))] = False
+                rows[i : i + 512] = near.sum(axis=1)
+                columns += near.sum(axis=0)
+        counts = pd.DataFrame({"node": first["node"], "n": rows})
+        return counts if p == q else pd.concat([counts, pd.DataFrame({"node": second["node"], "n": columns})])
+
+    counted = met.groupBy("parts", "home", "p", "q", "width").applyInPandas(count, "node long, n long")
+    return counted.groupBy("node").agg(F.sum("n").alias("n_links"))
+
+
+def recall(labels: DataFrame, units: DataFrame) -> float:
+    """Share of the links of up to ``AUDITED`` random vectors, found by comparing them with all, whose ends share a label."""
     sample = units.orderBy(F.xxhash64("id", F.lit("audit"))).limit(AUDITED).collect()
     ids, rows = np.array([r.id for r in sample]), [np.array(r.unit) for r in sample]
 
@@ -120,7 +172,8 @@ def recall(edges: DataFrame, units: DataFrame) -> float:
 
     true = materialize(units.mapInPandas(compare, "a long, b long").distinct(), "audit")
     total = true.count()
-    return true.join(edges, ["a", "b"], "left_semi").count() / total if total else 1.0
+    ends = (labels.select(F.col("node").alias(x), F.col("label").alias(f"label_{x}")) for x in "ab")
+    return true.join(next(ends), "a").join(next(ends), "b").where("label_a = label_b").count() / total if total else 1.0
 
 
 def linked_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
@@ -135,17 +188,17 @@ def linked_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str =
     """
     units = materialize(unit_vectors(vectors, id_col, vector_col).dropDuplicates(["id"]), "unit-vectors")
     depth = max(0, int(np.ceil(np.log2(max(1, units.count()) / LEAF))))
-    trees, edges = range(TREES), None
+    trees, looked_at, edges = range(TREES), LIST, None
     while True:
         start = _leaf_neighbours(units, trees, depth)
         start = start if edges is None else start.unionByName(edges)
-        edges = _descend(materialize(start.groupBy("a", "b").agg(F.max("cosine").alias("cosine")).where("a <> b"), "neighbours"), units)
-        if recall(edges.where(F.col("cosine") >= THRESHOLD), units) >= RECALL or trees.stop >= TREES * MORE_TREES:
+        start = materialize(start.groupBy("a", "b").agg(F.max("cosine").alias("cosine")).where("a <> b"), "neighbours")
+        edges = _descend(start, units, looked_at)
+        labels = materialize(connected_components(edges.where(F.col("cosine") >= THRESHOLD).select("a", "b")), "vector-groups")
+        if recall(labels, units) >= RECALL or trees.stop >= TREES * MORE_TREES:
             break
-        trees = range(trees.stop, trees.stop + TREES)
-    links = edges.where(F.col("cosine") >= THRESHOLD).select("a", "b")
-    degree = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("n_links"))
-    found = degree.join(connected_components(links), "node")
+        trees, looked_at = range(trees.stop, trees.stop + TREES), looked_at * 2
+    found = count_links(labels, units).join(labels, "node")
     return (
         vectors.select(F.col(id_col).cast("long").alias("id")).join(found, F.col("id") == F.col("node"), "left")
         .select("id", F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("label", "id").alias("component_id"))
