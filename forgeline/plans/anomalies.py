@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from forgeline.functions.numeric import round_half_away
@@ -163,6 +163,24 @@ def anomaly_detection_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_detection(fresh_warehouse(spark, data_dir)).orderBy("anomaly_id")
 
 
+def anomaly_log_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per detection run and unit: its log rows in that run, and how many earlier runs and runs in all logged it.
+
+    Shows units that are flagged again and again. Windows hold one row per run of one unit.
+    """
+    logged = spark.read.parquet(f"{data_dir}/logged_anomalies.parquet").groupBy("detected_at", "production_id").agg(
+        F.count("*").alias("anomalies")
+    )
+    unit = Window.partitionBy("production_id")
+    return logged.select(
+        F.col("detected_at").cast("timestamp_ntz").alias("detected_at"),
+        "production_id",
+        "anomalies",
+        (F.row_number().over(unit.orderBy("detected_at")) - 1).cast("long").alias("earlier_runs"),
+        F.count("*").over(unit).alias("total_runs"),
+    )
+
+
 def orphan_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logged production ids that no stored fact has, with the number of log rows that carry each."""
     logged = spark.read.parquet(f"{data_dir}/logged_anomalies.parquet").groupBy("production_id").agg(F.count("*").alias("anomalies"))

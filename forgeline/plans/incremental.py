@@ -20,7 +20,7 @@ from forgeline.operators import validation
 from forgeline.operators.ids import assign_serial_ids
 from forgeline.operators.joins import bounded_broadcast
 from forgeline.operators.load import plan_batch_load
-from forgeline.plans.load import LoadRejected, fresh_warehouse
+from forgeline.plans.load import REQUIRED_TABLES, LoadRejected, fresh_warehouse
 from forgeline.schemas import FACT_SCHEMA, LOAD_LOG_SCHEMA
 from forgeline.sources.raw import require_columns
 from forgeline.sources.scratch import materialize, scratch_scope
@@ -127,6 +127,7 @@ def run_incremental_load(
     resumes. Returns the number of groups loaded.
     """
     require_columns(raw)
+    warehouse.require_tables(REQUIRED_TABLES)
     with scratch_scope(warehouse.spark):
         pending = materialize(pending_files(warehouse, raw), "pending-files")
         total = pending.count()

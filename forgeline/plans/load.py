@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forgeline.operators import cleaning, validation
+from forgeline.operators import cleaning, dimensions, validation
 from forgeline.operators.dashboard import kpi_columns
 from forgeline.operators.joins import bounded_broadcast
 from forgeline.operators.load import LoadPlan, plan_batch_load
@@ -22,11 +22,15 @@ from forgeline.schemas import FACT_SCHEMA, QUARANTINE_SCHEMA, WAREHOUSE_SCHEMAS
 from forgeline.session import new_run_dir, prepare_session
 from forgeline.sources.raw import raw_column_check as _raw_column_check
 from forgeline.sources.raw import require_columns
-from forgeline.sources.scratch import scratch_scope
+from forgeline.sources.scratch import materialize, scratch_scope
 from forgeline.sources.stored import landing_rows
 from forgeline.sources.warehouse import QUARANTINE, Warehouse
 
 
+# A load fails if the warehouse lacks one of these; a table without rows is present.
+REQUIRED_TABLES = ("dim_date", "dim_machine", "dim_operator", "fact_production")
+
+
 class LoadRejected(ValueError):
     """Validation failed; nothing was written."""
 
@@ -79,10 +83,11 @@ def run_batch_load(
 ) -> DataFrame:
     """Validate, clean and load ``raw`` into ``warehouse``; return the appended facts.
 
-    A missing required column fails before anything is written; landing files
+    A missing required column or warehouse table fails before anything is written; landing files
     breaking a constraint are refused whole and their rows quarantined.
     """
     require_columns(raw)
+    warehouse.require_tables(REQUIRED_TABLES)
     with scratch_scope(warehouse.spark):
         plan = plan_batch_load(raw, warehouse.stored(), refresh_operators, line_range)
         return write_load(warehouse, plan, refresh_operators)
@@ -200,6 +205,38 @@ def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def backfill_dimensions(warehouse: Warehouse) -> DataFrame:
+    """Add the day and operator rows that stored facts refer to but the dimensions lack.
+
+    Facts without such rows are missing from anomaly detection and the dashboard. A ``date_id``
+    that is no calendar day gets no row, and stored rows stay as they are. Returns the added
+    rows, with the number of facts that carry each id. Both dimensions are published together.
+    """
+    tables = warehouse.stored()
+    keys = materialize(tables.facts().groupBy("date_id", "operator_id").agg(F.count("*").alias("n")), "fact-keys")
+    text = F.col("date_id").cast("string")
+    real_day = (F.length(text) == 8) & F.try_to_timestamp(text, F.lit("yyyyMMdd")).isNotNull()
+    added = {
+        "dim_date": materialize(dimensions.new_dates(keys.where(real_day), tables.dates()), "new-dates"),
+        "dim_operator": materialize(dimensions.new_operators(keys, tables.operators()), "new-operators"),
+    }
+    appends = {table: [warehouse.write_segment(table, rows)] for table, rows in added.items() if _non_empty(rows)}
+    if appends:
+        warehouse.commit(appends=appends)
+
+    def with_counts(table: str, key: str) -> DataFrame:
+        counts = keys.groupBy(key).agg(F.sum("n").alias("fact_rows"))
+        return added[table].join(counts, key).withColumnRenamed(key, "id").withColumn("dimension", F.lit(table.removeprefix("dim_")))
+
+    both = with_counts("dim_date", "date_id").unionByName(with_counts("dim_operator", "operator_id"), allowMissingColumns=True)
+    return both.select("dimension", "id", "full_date", "day", "month", "year", "week_number", "shift", "experience_level", "fact_rows")
+
+
+def missing_dimension_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Backfill the dimensions of a fresh warehouse started from the export; return the added rows."""
+    return backfill_dimensions(fresh_warehouse(spark, data_dir))
+
+
 def repeated_engine_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Engines held more than once once the new batch is loaded, with their sources.
 

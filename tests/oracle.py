@@ -9,7 +9,7 @@ from pathlib import Path
 
 import duckdb
 
-TABLES = ("build_records", "production_facts", "calendar_days", "machine_registry", "operator_roster")
+TABLES = ("build_records", "production_facts", "calendar_days", "machine_registry", "operator_roster", "logged_anomalies")
 
 PLANS_DIR = Path(__file__).resolve().parent.parent / "forgeline" / "plans"
 

@@ -10,7 +10,7 @@ from forgeline.plans import anomalies
 from forgeline.sources.warehouse import Warehouse
 from tests.oracle import assert_matches, sql_text
 
-ORACLE = ["zscore_anomalies", "grouped_zscore_anomalies", "standardize_features"]
+ORACLE = ["zscore_anomalies", "grouped_zscore_anomalies", "standardize_features", "anomaly_log_history"]
 
 
 @pytest.mark.parametrize("name", ORACLE)

@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 from forgeline.functions.parsing import STORED_UUID_PATTERN, TIMESTAMP_PATTERN
 from forgeline.operators import quality
 from forgeline.plans.anomalies import orphan_anomalies
+from forgeline.plans.incremental import run_incremental_load
+from forgeline.plans.load import backfill_dimensions, run_batch_load
+from forgeline.schemas import FACT_SCHEMA, RAW_SCHEMA
 from forgeline.sources.warehouse import CommitConflict, Warehouse
 
 
@@ -52,6 +55,26 @@ def test_missing_tables_are_named(spark, scratch_dir):
         Warehouse(spark, os.path.join(scratch_dir, "mistyped")).require_tables(("fact_production", "dim_date"))
 
 
+def test_load_into_a_mistyped_path_fails_and_writes_nothing(spark, scratch_dir):
+    raw = spark.createDataFrame([], RAW_SCHEMA)
+    for load in (run_batch_load, run_incremental_load):
+        with pytest.raises(ValueError, match="dim_date.*dim_machine.*dim_operator.*fact_production"):
+            load(Warehouse(spark, os.path.join(scratch_dir, "mistyped")), raw)
+    assert not os.path.exists(os.path.join(scratch_dir, "mistyped"))
+
+
+def test_backfill_adds_missing_days_and_operators_once(spark, scratch_dir):
+    warehouse = Warehouse(spark, os.path.join(scratch_dir, "warehouse"))
+    warehouse.reset()
+    facts = spark.createDataFrame([(1, 7, 20260105), (2, 7, 20261341), (3, 8, 20260105)], "production_id long, operator_id int, date_id int")
+    missing = [F.lit(None).cast(f.dataType).alias(f.name) for f in FACT_SCHEMA if f.name not in facts.columns]
+    warehouse.commit(appends={"fact_production": [warehouse.write_segment("fact_production", facts.select("*", *missing))]})
+    added = {(r.dimension, r.id): (r.full_date, r.week_number, r.fact_rows) for r in backfill_dimensions(warehouse).collect()}
+    assert added == {("date", 20260105): (dt.date(2026, 1, 5), 2, 2), ("operator", 7): (None, None, 2), ("operator", 8): (None, None, 1)}
+    assert warehouse.read("dim_date").count() == 1 and warehouse.read("dim_operator").count() == 2
+    assert backfill_dimensions(warehouse).count() == 0
+
+
 def test_logged_anomalies_without_a_fact(spark, scratch_dir):
     spark.createDataFrame([(1,), (2,), (2,), (3,)], "production_id long").write.parquet(f"{scratch_dir}/logged_anomalies.parquet")
     spark.createDataFrame([(1,), (4,)], "production_id long").write.parquet(f"{scratch_dir}/production_facts.parquet")
