@@ -1,12 +1,13 @@
 """Near-duplicate vectors by NN-descent.
 
-Random projection trees deal the vectors into leaves, and each vector's nearest others
-in its leaf start its neighbour list. Then lists grow through neighbours of neighbours:
-two vectors that share a neighbour are compared, until rounds find hardly anything new.
-A vector with as many links as a round looks at is saturated and may have more. Its list
-is enlarged to all members of its component, which are compared in blocks. A sample of
-vectors is compared with all others; while too many of its links lead out of their
-component, more trees, longer lists and more rounds follow.
+Equal vectors count as one. Random projection trees deal the vectors into leaves, whose
+vectors are all compared. Links inside a leaf are kept as far as needed to join its
+groups, and each vector's neighbour list holds its nearest others outside its own group,
+so a large group can't fill the lists of its members. Then lists grow through neighbours
+of neighbours: vectors of different groups that share a neighbour are compared, until a
+round joins no more groups. At last the vectors of each group are compared in blocks,
+which counts all links. A sample of vectors is compared with all others; until hardly any
+of their links lead out of their group, more trees follow.
 """
 
 from __future__ import annotations
@@ -28,7 +29,9 @@ BRIDGE = 0.8
 LEAF, BLOCK = 256, 1024
 TREES = 8
 LIST = 16
-AUDITED, RECALL, MORE_TREES = 200, 0.99, 6
+# Members of one group that a vector's list shows in a round.
+PER_GROUP = 4
+AUDITED, RECALL = 200, 0.99
 # Vectors of one component that a task compares with as many others.
 COUNTED = 4096
 
@@ -47,34 +50,65 @@ def unit_vectors(vectors: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     )
 
 
-def _leaf_neighbours(units: DataFrame, trees: range, depth: int) -> DataFrame:
-    """Each vector's nearest others in its leaf of every tree, ``a`` < ``b`` with ``cosine``."""
+def distinct_vectors(members: DataFrame) -> DataFrame:
+    """One row per different ``unit`` of ``members``: the smallest ``id``, ``key``, ``unit`` and the number of ``copies``."""
+    return members.groupBy("key").agg(F.min("id").alias("id"), F.first("unit").alias("unit"), F.count("*").alias("copies"))
+
+
+def joining_links(near: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row and column of just enough links in ``near`` to join what it joins, and each row's group."""
+    group = np.where(near.any(axis=1), -1, np.arange(len(near)))
+    a, b = [], []
+    for first in np.flatnonzero(group < 0):
+        if group[first] >= 0:
+            continue
+        group[first] = first
+        reached = [first]
+        while reached:
+            x = reached.pop()
+            new = np.flatnonzero(near[x] & (group < 0))
+            group[new] = first
+            a += [x] * len(new)
+            b += new.tolist()
+            reached += new.tolist()
+    return np.array(a, np.int64), np.array(b, np.int64), group
+
+
+def leaf_edges(ids: np.ndarray, matrix: np.ndarray) -> pd.DataFrame:
+    """Links that join the groups of a leaf, and each vector's nearest others outside its group: ``a`` < ``b`` with ``cosine``."""
+    cosine = matrix @ matrix.T
+    np.fill_diagonal(cosine, -2)
+    a, b, group = joining_links(cosine >= THRESHOLD)
+    outside = np.where(group[:, None] == group, -2, cosine)
+    if len(ids) > LIST:
+        outside[outside < np.partition(outside, -LIST, axis=1)[:, -LIST, None]] = -2
+    x, y = np.nonzero(outside >= BRIDGE)
+    a, b = np.concatenate([a, x]), np.concatenate([b, y])
+    return pd.DataFrame({"a": np.minimum(ids[a], ids[b]), "b": np.maximum(ids[a], ids[b]), "cosine": cosine[a, b]})
 
-    def deal(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            for size, some in frame.groupby(frame["unit"].map(len)):
-                matrix = np.stack(some["unit"])
-                for tree in trees:
-                    planes = np.random.default_rng([tree, size]).standard_normal((size, depth))
-                    leaf = ((matrix @ planes > 0) @ (1 << np.arange(depth, dtype=np.int64))).astype(np.int64)
-                    yield pd.DataFrame({"tree": tree, "leaf": leaf * 65_536 + size % 65_536, "id": some["id"].to_numpy(), "unit": some["unit"].to_numpy()})
-
-    def compare(frame: pd.DataFrame) -> pd.DataFrame:
-        ids, matrix = frame["id"].to_numpy(), np.stack(frame["unit"])
-        cosine = matrix @ matrix.T
-        np.fill_diagonal(cosine, -2)
-        if len(ids) > LIST:
-            cut = np.partition(cosine, -LIST, axis=1)[:, -LIST]
-            cosine[cosine < cut[:, None]] = -2
-        a, b = np.nonzero(cosine >= BRIDGE)
-        return pd.DataFrame({"a": np.minimum(ids[a], ids[b]), "b": np.maximum(ids[a], ids[b]), "cosine": cosine[a, b]})
-
-    dealt = materialize(units.mapInPandas(deal, "tree int, leaf long, id long, unit array<double>"), "leaves")
-    # A leaf that many similar vectors fill is split at random; descent joins its parts again.
-    sizes = dealt.groupBy("tree", "leaf").agg(F.ceil(F.count("*") / BLOCK).alias("parts"))
-    part = F.pmod(F.xxhash64("id", "tree"), F.col("parts"))
-    return dealt.join(sizes, ["tree", "leaf"]).groupBy("tree", "leaf", part.alias("part")).applyInPandas(
-        lambda frame: compare(frame), "a long, b long, cosine double"
+
+def _leaf_neighbours(units: DataFrame, trees: range, depth: int) -> DataFrame:
+    """The edges of ``leaf_edges`` in every leaf of every tree."""
+
+    def dealt(*carried: str) -> DataFrame:
+        def deal(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for frame in frames:
+                for size, some in frame.groupby(frame["unit"].map(len)):
+                    matrix = np.stack(some["unit"])
+                    for tree in trees:
+                        planes = np.random.default_rng([tree, size]).standard_normal((size, depth))
+                        leaf = ((matrix @ planes > 0) @ (1 << np.arange(depth, dtype=np.int64))).astype(np.int64)
+                        yield pd.DataFrame({"tree": tree, "leaf": leaf * 65_536 + size % 65_536} | {c: some[c].to_numpy() for c in carried})
+
+        types = {"id": "long", "unit": "array<double>"}
+        return units.select("id", "unit").mapInPandas(deal, ", ".join(["tree int", "leaf long", *[f"{c} {types[c]}" for c in carried]]))
+
+    # A leaf that many similar vectors fill is split at random, in every tree another way.
+    parts = F.ceil(F.count("*") / BLOCK).alias("parts")
+    large = materialize(dealt().groupBy("tree", "leaf").agg(parts).where("parts > 1"), "large-leaves")
+    part = F.pmod(F.xxhash64("id", "tree"), F.coalesce("parts", F.lit(1)))
+    return dealt("id", "unit").join(F.broadcast(large), ["tree", "leaf"], "left").groupBy("tree", "leaf", part.alias("part")).applyInPandas(
+        lambda frame: leaf_edges(frame["id"].to_numpy(), np.stack(frame["unit"])), "a long, b long, cosine double"
     )
 
 
@@ -89,40 +123,35 @@ def _with_cosine(pairs: DataFrame, units: DataFrame) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").select("a", "b", cosine("x", "y").alias("cosine")).where(F.col("cosine") >= BRIDGE)
 
 
-def _descend(edges: DataFrame, units: DataFrame, looked_at: int) -> DataFrame:
-    """Compare neighbours of neighbours until a round finds under a thousandth more links.
-
-    Two vectors with saturated lists aren't compared here: ``count_links`` enlarges their lists.
-    """
-    links = edges.where(F.col("cosine") >= THRESHOLD).count()
+def _descend(edges: DataFrame, units: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Compare neighbours of neighbours until a round joins no more groups; returns all edges and the groups' labels."""
+    rounds = 0
     while True:
-        ends = edges.select(F.col("a").alias("via"), F.col("b").alias("end"), "cosine").unionByName(
-            edges.select(F.col("b").alias("via"), F.col("a").alias("end"), "cosine")
-        )
-        degrees = materialize(
-            ends.groupBy("via").agg(F.count("*").alias("degree"), (F.count_if(F.col("cosine") >= THRESHOLD) >= looked_at).alias("saturated")), "degrees"
-        )
-        # Of a long list, each round looks at another random part.
-        draw = F.pmod(F.xxhash64("via", "end", F.lit(links)), F.lit(1 << 30)) / float(1 << 30)
-        some = materialize(
-            ends.join(degrees.drop("saturated"), "via").where(draw * F.col("degree") < looked_at)
-            .join(degrees.select(F.col("via").alias("end"), "saturated"), "end").select("via", "end", "saturated"), "neighbour-lists",
+        labels = materialize(connected_components(edges.where(F.col("cosine") >= THRESHOLD).select("a", "b")), "vector-groups")
+        ends = edges.select(F.col("a").alias("via"), F.col("b").alias("end")).unionByName(edges.select(F.col("b").alias("via"), F.col("a").alias("end")))
+        # Each round looks at other members of a neighbouring group, and at another part of a long list.
+        draw = F.xxhash64("end", "via", F.lit(rounds))
+        shown = materialize(
+            ends.join(labels, F.col("end") == F.col("node"), "left").withColumn("label", F.coalesce("label", "end"))
+            .groupBy("via", "label", F.pmod(draw, F.lit(PER_GROUP)).alias("slot")).agg(F.min_by("end", draw).alias("end")), "neighbour-lists",
         )
-        left, right = (some.select("via", F.col("end").alias(x), F.col("saturated").alias(f"full_{x}")) for x in "ab")
-        pairs = left.join(right, "via").where("a < b AND NOT (full_a AND full_b)").select("a", "b").distinct()
-        edges = materialize(edges.unionByName(_with_cosine(pairs.join(edges, ["a", "b"], "left_anti"), units)), "neighbours")
-        now = edges.where(F.col("cosine") >= THRESHOLD).count()
-        if now - links <= now / 1000:
-            return edges
-        links = now
+        lengths = shown.groupBy("via").agg(F.count("*").alias("length"), F.count_distinct("label").alias("groups")).where("groups > 1")
+        chance = F.pmod(F.xxhash64("via", "end", F.lit(rounds)), F.lit(1 << 30)) / float(1 << 30)
+        some = materialize(shown.join(lengths, "via").where(chance * F.col("length") < LIST).select("via", "end", "label"), "neighbour-lists")
+        left, right = (some.select("via", F.col("end").alias(x), F.col("label").alias(f"label_{x}")) for x in "ab")
+        pairs = left.join(right, "via").where("a < b AND label_a <> label_b").select("a", "b").distinct()
+        found = materialize(_with_cosine(pairs.join(edges, ["a", "b"], "left_anti"), units), "neighbours")
+        edges, rounds = edges.unionByName(found), rounds + 1
+        if found.where(F.col("cosine") >= THRESHOLD).isEmpty():
+            return edges, labels
 
 
 def count_links(labels: DataFrame, units: DataFrame) -> DataFrame:
-    """How many others of its component each vector links with: ``node`` and ``n_links``.
+    """How many others of its component each vector links with, copies included: ``node`` and ``n_links``.
 
-    A saturated list may lack links, so members of a component are compared with each other, in
-    blocks of ``COUNTED`` vectors. Tasks return a count per vector and pair of blocks, never the
-    pairs of vectors. Small components share a task.
+    Members of a component are compared with each other in blocks of ``COUNTED`` vectors. Tasks
+    return a count per vector and pair of blocks, never the pairs of vectors. Small components
+    share a task. A vector's own copies aren't counted.
     """
     parts = F.ceil(F.col("size") / COUNTED)
     sized = labels.join(labels.groupBy("label").agg(F.count("*").alias("size")), "label").withColumn("parts", parts)
@@ -133,7 +162,7 @@ def count_links(labels: DataFrame, units: DataFrame) -> DataFrame:
     met = (
         sized.withColumn("part", part).withColumn("home", home).withColumn("block", F.explode(blocks))
         .join(units.withColumnRenamed("id", "node"), "node")
-        .select("node", "label", "part", "parts", "home", "block.p", "block.q", F.size("unit").alias("width"), "unit")
+        .select("node", "label", "part", "parts", "home", "block.p", "block.q", F.size("unit").alias("width"), "unit", "copies")
     )
 
     def count(key: tuple, frame: pd.DataFrame) -> pd.DataFrame:
@@ -147,8 +176,8 @@ def count_links(labels: DataFrame, units: DataFrame) -> DataFrame:
                 near = (np.stack(some["unit"]) @ right.T >= THRESHOLD) & (some["label"].to_numpy()[:, None] == right_label)
                 if p == q:
                     near[np.arange(len(some)), np.arange(i, i + len(some))] = False
-                rows[i : i + 512] = near.sum(axis=1)
-                columns += near.sum(axis=0)
+                rows[i : i + 512] = near @ second["copies"].to_numpy()
+                columns += some["copies"].to_numpy() @ near
         counts = pd.DataFrame({"node": first["node"], "n": rows})
         return counts if p == q else pd.concat([counts, pd.DataFrame({"node": second["node"], "n": columns})])
 
@@ -186,22 +215,26 @@ def linked_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str =
     nothing; so do vectors of different length, and rows without an id (which are kept). Rows
     repeated with one id are one vector. An empty table gives an empty result.
     """
-    units = materialize(unit_vectors(vectors, id_col, vector_col).dropDuplicates(["id"]), "unit-vectors")
+    key = F.struct(F.xxhash64("unit").alias("x"), F.xxhash64(F.lit("key"), "unit").alias("y"))
+    members = materialize(unit_vectors(vectors, id_col, vector_col).dropDuplicates(["id"]).withColumn("key", key), "unit-vectors")
+    units = materialize(distinct_vectors(members), "distinct-vectors")
     depth = max(0, int(np.ceil(np.log2(max(1, units.count()) / LEAF))))
-    trees, looked_at, edges = range(TREES), LIST, None
+    trees, edges = range(TREES), None
     while True:
         start = _leaf_neighbours(units, trees, depth)
         start = start if edges is None else start.unionByName(edges)
-        start = materialize(start.groupBy("a", "b").agg(F.max("cosine").alias("cosine")).where("a <> b"), "neighbours")
-        edges = _descend(start, units, looked_at)
-        labels = materialize(connected_components(edges.where(F.col("cosine") >= THRESHOLD).select("a", "b")), "vector-groups")
-        if recall(labels, units) >= RECALL or trees.stop >= TREES * MORE_TREES:
+        edges, labels = _descend(materialize(start.groupBy("a", "b").agg(F.max("cosine").alias("cosine")), "neighbours"), units)
+        if recall(labels, units) >= RECALL:
             break
-        trees, looked_at = range(trees.stop, trees.stop + TREES), looked_at * 2
-    found = count_links(labels, units).join(labels, "node")
+        trees = range(trees.stop, 2 * trees.stop)
+    groups = (
+        units.select("key", F.col("id").alias("node"), "copies").join(count_links(labels, units), "node", "left").join(labels, "node", "left")
+        .select("key", (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("label", "node").alias("component_id"))
+    )
+    found = materialize(members.select("id", "key").join(groups, "key").select(F.col("id").alias("node"), "n_links", "component_id"), "vector-links")
     return (
         vectors.select(F.col(id_col).cast("long").alias("id")).join(found, F.col("id") == F.col("node"), "left")
-        .select("id", F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("label", "id").alias("component_id"))
+        .select("id", F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("component_id", "id").alias("component_id"))
         .withColumn("kept", F.coalesce(F.col("id") == F.col("component_id"), F.lit(True)))
     )
 

@@ -1,6 +1,6 @@
 import numpy as np
 
-from forgeline.llm.embedding_dedup import linked_vectors
+from forgeline.llm.embedding_dedup import leaf_edges, linked_vectors
 
 SCHEMA = "vec_id long, embedding array<float>, label string, n_links int"
 
@@ -39,3 +39,20 @@ def test_repeated_rows_null_ids_and_empty_table(spark):
     found = linked_vectors(spark.createDataFrame(rows, SCHEMA)).collect()
     assert sorted(map(str, map(tuple, found))) == sorted(["(1, 1, 1, True)"] * 2 + ["(2, 1, 1, False)", "(None, 0, None, True)"])
     assert linked_vectors(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_dense_groups_link_with_each_other(spark):
+    rng = np.random.default_rng(8)
+    centre, other = np.linalg.qr(rng.standard_normal((32, 2)))[0].T
+    near = 0.93 * centre + (1 - 0.93**2) ** 0.5 * other
+    matrix = np.concatenate([np.tile(centre, (200, 1)), centre + 0.002 * rng.standard_normal((300, 32)), near + 0.002 * rng.standard_normal((300, 32))])
+    rows = [(i, v.tolist(), None, None) for i, v in enumerate(matrix)]
+    found = linked_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label string, n_links int")).collect()
+    assert {(r.n_links, r.component_id) for r in found} == {(799, 0)}
+
+
+def test_leaf_lists_lead_out_of_a_full_group():
+    rng = np.random.default_rng(9)
+    matrix = np.concatenate([np.eye(8)[:1] + 0.001 * rng.standard_normal((40, 8)), [0.85 * np.eye(8)[0] + (1 - 0.85**2) ** 0.5 * np.eye(8)[1]]])
+    edges = leaf_edges(np.arange(41), matrix / np.linalg.norm(matrix, axis=1, keepdims=True))
+    assert (edges["b"] == 40).any() and (edges["cosine"] >= 0.9).sum() == 39
