@@ -27,11 +27,12 @@ THRESHOLD = 0.9
 # Neighbours from this similarity on lead to others, as vectors linked to one vector can be this far apart.
 BRIDGE = 0.8
 LEAF, BLOCK = 256, 1024
-TREES = 8
 LIST = 16
 # Members of one group that a vector's list shows in a round.
 PER_GROUP = 4
-AUDITED, RECALL = 200, 0.99
+AUDITED, RECALL = 1000, 0.99
+# The chance that a pair at the threshold shares no leaf.
+MISSED = 0.002
 # Vectors of one component that a task compares with as many others.
 COUNTED = 4096
 
@@ -55,6 +56,12 @@ def distinct_vectors(members: DataFrame) -> DataFrame:
     return members.groupBy("key").agg(F.min("id").alias("id"), F.first("unit").alias("unit"), F.count("*").alias("copies"))
 
 
+def trees_needed(depth: int) -> int:
+    """So many trees that a pair at the threshold shares a leaf of one, but for a chance of ``MISSED``."""
+    together = (1 - np.arccos(THRESHOLD) / np.pi) ** depth
+    return 1 if together == 1 else int(np.ceil(np.log(MISSED) / np.log1p(-together)))
+
+
 def joining_links(near: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Row and column of just enough links in ``near`` to join what it joins, and each row's group."""
     group = np.where(near.any(axis=1), -1, np.arange(len(near)))
@@ -186,23 +193,34 @@ def count_links(labels: DataFrame, units: DataFrame) -> DataFrame:
 
 
 def recall(labels: DataFrame, units: DataFrame) -> float:
-    """Share of the links of up to ``AUDITED`` random vectors, found by comparing them with all, whose ends share a label."""
-    sample = units.orderBy(F.xxhash64("id", F.lit("audit"))).limit(AUDITED).collect()
-    ids, rows = np.array([r.id for r in sample]), [np.array(r.unit) for r in sample]
+    """Share of links whose ends share a label, from comparing up to ``AUDITED`` random vectors with all.
+
+    Shares are averaged over the vectors that have links, once evenly and once by the inverse of
+    their number of links, so that neither large nor small groups hide what the others lack. The
+    lower average counts.
+    """
+    labelled = materialize(
+        units.join(labels, F.col("id") == F.col("node"), "left").select("id", "unit", F.coalesce("label", "id").alias("label")), "audit"
+    )
+    sample = labelled.orderBy(F.xxhash64("id", F.lit("audit"))).limit(AUDITED).toPandas()
+    by_width = {width: (some["id"].to_numpy(), some["label"].to_numpy(), np.stack(some["unit"])) for width, some in sample.groupby(sample["unit"].map(len))}
 
     def compare(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            for one, unit in zip(ids, rows):
-                same = frame[frame["unit"].map(len) == len(unit)]
-                if len(same):
-                    near = same["id"].to_numpy()[np.stack(same["unit"]) @ unit >= THRESHOLD]
-                    near = near[near != one]
-                    yield pd.DataFrame({"a": np.minimum(near, one), "b": np.maximum(near, one)})
-
-    true = materialize(units.mapInPandas(compare, "a long, b long").distinct(), "audit")
-    total = true.count()
-    ends = (labels.select(F.col("node").alias(x), F.col("label").alias(f"label_{x}")) for x in "ab")
-    return true.join(next(ends), "a").join(next(ends), "b").where("label_a = label_b").count() / total if total else 1.0
+            for width, some in frame.groupby(frame["unit"].map(len)):
+                if width in by_width:
+                    ids, own, matrix = by_width[width]
+                    # Rounding differs between products of matrices, so links right at the threshold don't count.
+                    near = (matrix @ np.stack(some["unit"]).T >= THRESHOLD + 1e-9) & (ids[:, None] != some["id"].to_numpy())
+                    joined = near & (own[:, None] == some["label"].to_numpy())
+                    yield pd.DataFrame({"id": ids, "links": near.sum(axis=1), "joined": joined.sum(axis=1)})
+
+    counts = labelled.mapInPandas(compare, "id long, links long, joined long").groupBy("id").agg(F.sum("links").alias("links"), F.sum("joined").alias("joined"))
+    found = counts.where("links > 0").toPandas()
+    if found.empty:
+        return 1.0
+    share = found["joined"] / found["links"]
+    return float(min(share.mean(), np.average(share, weights=1 / found["links"])))
 
 
 def linked_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
@@ -219,7 +237,7 @@ def linked_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str =
     members = materialize(unit_vectors(vectors, id_col, vector_col).dropDuplicates(["id"]).withColumn("key", key), "unit-vectors")
     units = materialize(distinct_vectors(members), "distinct-vectors")
     depth = max(0, int(np.ceil(np.log2(max(1, units.count()) / LEAF))))
-    trees, edges = range(TREES), None
+    trees, edges = range(trees_needed(depth)), None
     while True:
         start = _leaf_neighbours(units, trees, depth)
         start = start if edges is None else start.unionByName(edges)

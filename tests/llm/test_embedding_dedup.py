@@ -1,6 +1,6 @@
 import numpy as np
 
-from forgeline.llm.embedding_dedup import leaf_edges, linked_vectors
+from forgeline.llm.embedding_dedup import leaf_edges, linked_vectors, recall, trees_needed
 
 SCHEMA = "vec_id long, embedding array<float>, label string, n_links int"
 
@@ -56,3 +56,15 @@ def test_leaf_lists_lead_out_of_a_full_group():
     matrix = np.concatenate([np.eye(8)[:1] + 0.001 * rng.standard_normal((40, 8)), [0.85 * np.eye(8)[0] + (1 - 0.85**2) ** 0.5 * np.eye(8)[1]]])
     edges = leaf_edges(np.arange(41), matrix / np.linalg.norm(matrix, axis=1, keepdims=True))
     assert (edges["b"] == 40).any() and (edges["cosine"] >= 0.9).sum() == 39
+
+
+def test_recall_sees_lost_pairs_beside_a_large_group(spark):
+    rng = np.random.default_rng(10)
+    pairs = np.repeat(rng.standard_normal((20, 64)), 2, axis=0)
+    matrix = np.concatenate([rng.standard_normal(64) + 0.01 * rng.standard_normal((400, 64)), pairs + 0.01 * rng.standard_normal((40, 64))])
+    matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
+    units = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(matrix)], "id long, unit array<double>")
+    # Only the large group has been found.
+    labels = spark.createDataFrame([(i, 0) for i in range(400)], "node long, label long")
+    assert recall(labels, units) < 0.1
+    assert trees_needed(12) > trees_needed(6) > 8
