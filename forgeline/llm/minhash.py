@@ -2,7 +2,7 @@
 
 A document is the set of its distinct runs of five words. 128 minima of random
 hashes sketch the set. Documents that agree on all four minima of one of 32 bands
-become candidates. These get a signature of the two low bits of 1,024 minima, which
+become candidates. These get a signature of two mixed bits of each of 1,024 minima, which
 estimates the similarity of each candidate pair, and pairs that may reach the
 threshold are confirmed on full sets.
 
@@ -88,6 +88,20 @@ def minima(shingles: np.ndarray, n: int) -> np.ndarray:
     return best
 
 
+def spread(lowest: np.ndarray) -> np.ndarray:
+    """A bijection that lets the low bits depend on all bits.
+
+    Odd factors keep the low bits of two shingles equal or different under every hash, so bits
+    taken from the minima themselves wouldn't agree by chance as often as expected.
+    """
+    x = lowest ^ (lowest >> np.uint32(16))
+    x *= np.uint32(0x7FEB352D)
+    x ^= x >> np.uint32(15)
+    x *= np.uint32(0x846CA68B)
+    x ^= x >> np.uint32(16)
+    return x
+
+
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in slices(batch):
@@ -107,7 +121,7 @@ def _set_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batch):
             sets = list(shingle_sets(part.column("text")))
             offsets = np.concatenate([[0], np.cumsum([len(s) for s in sets])]).astype(np.int32)
-            lowest = np.stack([minima(s, SIGNATURE_MINIMA) for s in sets])
+            lowest = spread(np.stack([minima(s, SIGNATURE_MINIMA) for s in sets]))
             bits = (lowest[:, :, None] >> np.arange(BITS, dtype=np.uint32) & np.uint32(1)).astype(np.uint8)
             packed = np.packbits(bits.reshape(len(sets), -1), axis=1, bitorder="little").view(np.int64)
             yield pa.RecordBatch.from_arrays(

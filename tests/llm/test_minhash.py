@@ -83,3 +83,14 @@ def test_query_matches_brute_force_on_documents(spark, small_dir):
     docs = [(r.doc_id, r.text) for r in spark.read.parquet(f"{small_dir}/documents.parquet").collect()]
     found = {r.doc_id: r.component_id for r in document_near_duplicates(spark, small_dir).collect()}
     assert found == brute_force(docs)
+
+
+def test_short_texts_at_the_threshold_are_linked(spark):
+    rows = []
+    for i in range(1000):
+        words = [f"w{i}x{j}" for j in range(12)]
+        n = 7 if i % 2 else 10
+        longer = n + 1 if i % 2 else n + 2  # 3 of 4 shingles in common, or 6 of 8
+        rows += [(2 * i, " ".join(words[:n]), None, None), (2 * i + 1, " ".join(words[:longer]), None, None)]
+    found = near_duplicates(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert [r.id for r in found if r.component_id != r.id // 2 * 2] == []
