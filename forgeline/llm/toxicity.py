@@ -2,8 +2,8 @@
 
 Every word has a score: the log-odds of its use in toxic against clean documents,
 smoothed by a Dirichlet prior with the word's share of the whole corpus. A text
-becomes a walk over these scores. One linear scan finds each stretch where the walk
-climbs, and its peak ends a high-scoring segment. Long clean texts reach high scores
+becomes a walk over these scores. A linear scan finds all its maximal segments, also
+those that follow a higher one before the walk has fallen back. Long clean texts reach high scores
 by chance more often, so segment scores are judged by the extreme-value distribution
 of the best segment in clean text of that length. A document's score combines the
 evidence of all its significant segments and is calibrated on labelled documents.
@@ -39,11 +39,38 @@ def word_classes(words: Words) -> np.ndarray:
     return (words.hashes >> np.uint64(64 - 18)).astype(np.int64)
 
 
+def later_segments(climb: np.ndarray, word: np.ndarray, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First word, end word and score of the maximal segments in each climb, by Ruzzo and Tompa's scan.
+
+    Takes the words with a positive score in order, with the walk's height before and after each.
+    """
+    found: list[tuple[int, int, float, float, int]] = []
+    current, base = -1, 0
+    for c, i, bottom, top in zip(climb.tolist(), word.tolist(), low.tolist(), high.tolist()):
+        if c != current:
+            current, base = c, len(found)
+        start, at = i, len(found) - 1
+        # A segment's last field is the nearest earlier one that starts lower; those between can't be joined.
+        while at >= base:
+            first, _, its_bottom, its_top, lower = found[at]
+            if its_bottom < bottom:
+                if its_top >= top:
+                    break
+                start, bottom = first, its_bottom
+                del found[at:]
+            at = lower
+        found.append((start, i + 1, bottom, top, at))
+    start, end, bottom, top, _ = zip(*found) if found else [()] * 5
+    return np.array(start, np.int64), np.array(end, np.int64), np.array(top, float) - np.array(bottom, float)
+
+
 def text_segments(scores: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """All maximal climbs of each text's walk: text, first word, end word and score.
+    """All maximal scoring segments of each text, in order: text, first word, end word and score.
 
-    A climb starts at a new minimum of the walk, ends at its highest point before the next
-    new minimum, and has a positive score. ``first`` bounds the words of each text.
+    These are the best segment of the text, the best ones of what is left on both sides, and so
+    on, while scores are positive. One goes from each new minimum of the walk to the highest point
+    before the next; the words from there to the next minimum can hold more. ``first`` bounds the
+    words of each text.
     """
     n = len(scores)
     nothing = np.zeros(0, np.int64)
@@ -64,8 +91,12 @@ def text_segments(scores: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np
     climb = np.repeat(np.arange(len(begins)), np.diff(np.append(begins, n)))
     at_top = np.flatnonzero(height == best[climb])
     top = at_top[np.searchsorted(climb[at_top], np.arange(len(begins)))]
-    good = best > 1e-9
-    return rows[begins[good]], begins[good], top[good] + 1, best[good]
+    after = np.flatnonzero((scores > 0) & (np.arange(n) > top[climb]))
+    later = later_segments(climb[after], after, height[after] - scores[after], height[after])
+    start, end, score = (np.concatenate(x) for x in zip((begins, top + 1, best), later))
+    good = np.flatnonzero(score > 1e-9)
+    good = good[np.argsort(start[good])]
+    return rows[start[good]], start[good], end[good], score[good]
 
 
 @dataclass

@@ -20,6 +20,28 @@ def test_segments_match_a_plain_scan():
             assert np.isclose(scores[s:e].sum(), x)
 
 
+def plain_segments(scores, start, end):
+    """The best segment, and those of what is left on both sides."""
+    best = max(((scores[i:j].sum(), i, j) for i in range(start, end) for j in range(i + 1, end + 1)), default=(0.0, 0, 0))
+    if best[0] <= 0:
+        return []
+    return plain_segments(scores, start, best[1]) + [best[1:]] + plain_segments(scores, best[2], end)
+
+
+def test_all_segments_are_found():
+    rng = np.random.default_rng(3)
+    for _ in range(100):
+        first = np.concatenate([[0], np.cumsum(rng.integers(0, 25, 4))])
+        scores = rng.standard_normal(first[-1])
+        text, start, end, score = text_segments(scores, first)
+        expected = [(t, i, j) for t in range(4) for i, j in plain_segments(scores, first[t], first[t + 1])]
+        assert list(zip(text, start, end)) == expected
+        assert np.allclose(score, [scores[i:j].sum() for _, i, j in expected])
+    # A second passage that starts before the walk has fallen back from the first.
+    scores = np.concatenate([np.full(10, 6.0), np.full(80, -0.5), np.full(5, 6.0)])
+    assert text_segments(scores, np.array([0, 95]))[3].tolist() == [60.0, 30.0]
+
+
 def test_held_out_documents(spark, medium_dir):
     labels = {r.doc_id: r.toxic for r in spark.read.parquet(f"{medium_dir}/labels.parquet").collect()}
     found = document_toxicity(spark, medium_dir).collect()
