@@ -179,7 +179,12 @@ def language_of(text: Column, model: LanguageModel) -> Column:
 
 
 def drop_unidentified(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
-    """``docs`` without the rows that are in no language: null texts and texts without a letter."""
+    """``docs`` without the rows that are in no language: null texts and texts without a letter.
+
+    A model that learned no language can't name one, so then every text with a letter stays.
+    """
+    if not model.languages:
+        return docs.where(docs[f"`{text_col}`"].rlike(r"\p{L}"))
     judged = docs.select(F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("row"), language_of(docs[f"`{text_col}`"], model).alias("found"))
     return judged.where(F.col("found.lang") != UNKNOWN).select("row.*")
 

@@ -31,3 +31,9 @@ def test_odd_texts(spark):
 def test_empty_table(spark):
     docs = spark.createDataFrame([], SCHEMA)
     assert drop_unidentified(docs, fit_on_documents(docs)).count() == 0
+
+
+def test_texts_stay_when_no_language_was_learned(spark):
+    rows = [(1, "some words", None), (2, "été", None), (3, "12 !?", None), (4, None, None), (5, "", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert sorted(r.doc_id for r in drop_unidentified(docs, fit_on_documents(docs)).collect()) == [1, 2]
