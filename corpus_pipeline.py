@@ -16,6 +16,7 @@ from forgeline.llm.language_id import drop_unidentified, fit_on_documents
 from forgeline.llm.minhash import drop_near_duplicates
 from forgeline.llm.mixing import mixed_documents
 from forgeline.llm.packing import RANKS_FILE, pack_documents
+from forgeline.llm.tables import read_table
 from forgeline.sources.scratch import materialize
 
 
@@ -35,8 +36,8 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Repeat or sample documents so that each source reaches its share."""
-    return mixed_documents(docs)
+    """Repeat or sample documents so that each source reaches its share, with good documents likelier to be sampled."""
+    return mixed_documents(docs, read_table(spark, data_dir, "labels"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

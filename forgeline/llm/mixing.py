@@ -110,10 +110,15 @@ def with_labelled_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     return docs.join(known, F.col("doc_id") == F.col("labelled_id"), "left").select(*docs.columns, weight.alias("quality_weight"))
 
 
-def mixed_documents(docs: DataFrame, seed: int = 0) -> DataFrame:
-    """The mix itself: ``docs`` with every document as many times as the mix repeats it."""
+def mixed_documents(docs: DataFrame, labels: DataFrame | None = None, seed: int = 0) -> DataFrame:
+    """The mix itself: ``docs`` with every document as many times as the mix repeats it.
+
+    ``labels`` (``doc_id`` and ``quality``) make good documents likelier to be in a partial pass than bad ones.
+    """
+    weighted = docs if labels is None else with_labelled_quality(docs, labels)
+    quality = None if labels is None else weighted["quality_weight"]
     return (
-        mix(docs, seed=seed).where("repeats > 0")
+        mix(weighted, quality=quality, carry=docs.columns, seed=seed).where("repeats > 0")
         .select("row", F.explode(F.sequence(F.lit(1), F.col("repeats"))).alias("copy")).select("row.*")
     )
 

@@ -73,3 +73,12 @@ def test_mix_repeats_rows_with_all_columns(spark):
     assert mixed.columns == ["doc_id", "text", "source", "size"]
     assert 4 <= mixed.count() <= 5
     assert mixed_documents(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_mixed_documents_prefer_good_ones(spark):
+    rows = [(i, "a b c", "big", 0) for i in range(4000)] + [(9000 + i, "a b c", "ac"[i % 2], 0) for i in range(8000)]
+    labels = spark.createDataFrame([(i, i % 2) for i in range(4000)], "doc_id long, quality int")
+    mixed = mixed_documents(spark.createDataFrame(rows, SCHEMA), labels)
+    assert mixed.columns == ["doc_id", "text", "source", "size"]
+    taken = {r[0]: r[1] for r in mixed.where("source = 'big'").groupBy((mixed["doc_id"] % 2).alias("good")).count().collect()}
+    assert taken[1] > 1.3 * taken[0] > 0
