@@ -1,16 +1,16 @@
 """A distributed isolation forest (Liu, Ting and Zhou, ICDM 2008).
 
-Fitting: a pool of at most ``trees x sample_size`` rows is chosen by the
-smallest hash of (seed, row key), a per-partition top-k merged once, so the
-pool's size never grows with the data. With enough rows each tree takes its
-own ``sample_size`` pool ranks (disjoint samples); with fewer, each tree takes
-``sample_size`` consecutive ranks from a start derived from (seed, tree). The
-trees grow in parallel, one ``applyInPandas`` group each. All random draws come
+Fitting: every tree puts all rows in a random order of its own, a hash of the seed,
+the tree and the row's key, and takes the first ``sample_size``. The same rule holds
+at every table size, and a row can be in several trees. Tasks pass on only rows that
+come early in some tree's order, so the samples stay small whatever the table's size.
+The trees grow in parallel, one ``applyInPandas`` group each. All random draws come
 from (seed, tree), so the forest does not depend on partitioning.
 
 Scoring: the fitted forest (at most trees x (2 x sample_size - 1) nodes) is
 broadcast and every row is scored once through Arrow batches by walking all
-rows of a batch down each tree in NumPy, one level at a time.
+rows of a batch down each tree in NumPy, one level at a time. Only the features
+go to Python.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -84,12 +84,36 @@ def grow_tree(points: np.ndarray, rng: np.random.Generator, max_depth: int) -> l
     return [tuple(n) for n in nodes]
 
 
-def _grow_group(seed: int, max_depth: int, feature_cols: list[str]):
+def _mixed(x: np.ndarray) -> np.ndarray:
+    """A well-mixed 64-bit number for each of ``x`` (the finalizer of SplitMix64)."""
+    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return x ^ (x >> np.uint64(31))
+
+
+def _early_rows(seed: int, trees: int, share: float, key: str, feature_cols: list[str]):
+    """Rows among the first ``share`` of all in a tree's order, with their place in it (``draw``)."""
+    limit = np.uint64(int(min(share, 1.0) * (2**63 - 1)))
+
+    def draw(frames):
+        salts = _mixed(np.arange(1, trees + 1, dtype=np.uint64) + _mixed(np.array([seed], dtype=np.uint64)))
+        for pdf in frames:
+            order = _mixed(pdf[key].to_numpy(np.int64).astype(np.uint64)[:, None] ^ salts) >> np.uint64(1)
+            row, tree = np.nonzero(order <= limit)
+            drawn = pdf.iloc[row].reset_index(drop=True)
+            yield drawn.assign(tree_id=tree.astype(np.int32), draw=order[row, tree].astype(np.int64))[["tree_id", "draw", key, *feature_cols]]
+
+    return draw
+
+
+def _grow_group(seed: int, sample_size: int, key: str, feature_cols: list[str]):
+    max_depth = int(math.ceil(math.log2(sample_size))) if sample_size > 1 else 0
+
     def grow(pdf: pd.DataFrame) -> pd.DataFrame:
         tree = int(pdf["tree_id"].iloc[0])
         rng = np.random.default_rng(np.random.SeedSequence([seed, tree]))
-        pts = pdf.sort_values("pool_rank")[feature_cols].to_numpy(dtype=float)
-        rows = grow_tree(pts, rng, max_depth)
+        sample = pdf.sort_values(["draw", key, *feature_cols]).head(sample_size)
+        rows = grow_tree(sample[feature_cols].to_numpy(dtype=float), rng, max_depth)
         out = pd.DataFrame(rows, columns=["node_id", "depth", "feature", "threshold", "left", "right", "size"])
         out.insert(0, "tree_id", tree)
         return out.astype({"tree_id": "int32", "node_id": "int32", "depth": "int32", "feature": "int32",
@@ -130,6 +154,12 @@ class IsolationForest:
         size[t, n] = nodes["size"].to_numpy()
         return cls(feature, threshold, left, right, depth, size, sample_size)
 
+    def nodes(self) -> list[tuple]:
+        """The rows of the node table that the forest was built from."""
+        tree, node = np.nonzero(self.size)
+        columns = (self.depth, self.feature, self.threshold, self.left, self.right, self.size)
+        return list(zip(tree.tolist(), node.tolist(), *[c[tree, node].tolist() for c in columns]))
+
     def scores(self, x: np.ndarray, chunk: int = 512) -> np.ndarray:
         """Isolation score 2^(-mean path length / c(sample size)) of each row of ``x``.
 
@@ -176,7 +206,11 @@ class IsolationForest:
                 break
             go_left = cells.take(row_start + np.maximum(f, 0)) < threshold.take(node)
             node = np.where(inner, np.where(go_left, left.take(node), right.take(node)), node)
-        return path_len.take(node).mean(axis=0)
+        # Added tree by tree, so that a row's score doesn't depend on the rows beside it.
+        total = np.zeros(rows)
+        for lengths in path_len.take(node):
+            total += lengths
+        return total / len(node)
 
 
 def fit_isolation_forest(
@@ -196,41 +230,19 @@ def fit_isolation_forest(
     psi = int(min(sample_size, n))
     if psi < 1:
         return spark.createDataFrame([], NODE_SCHEMA), 0
-    pool_size = int(min(n, trees * psi))
-    order = F.xxhash64(F.lit(seed), F.col(key))
-    # The pool is the pool_size smallest hashes. A cut that leaves slightly more rows than that (by six
-    # standard deviations) is applied first, so that the final merge gets about the pool and no more.
-    share = min(1.0, (pool_size + 6 * math.sqrt(pool_size) + 100) / n)
-    cut = min(2**63 - 1, int(share * 2**64) - 2**63)
-    pool = features.select(key, *feature_cols, order.alias("__h")).where(F.col("__h") <= cut).orderBy("__h", key).limit(pool_size)
-    # The pool holds at most trees x sample_size rows, so ranking it in one
-    # ordered window is bounded.
-    ranked = pool.select(
-        (F.row_number().over(Window.orderBy("__h", key)) - 1).cast("int").alias("pool_rank"), *feature_cols
+    # About psi rows of a tree's order come this early; ten standard deviations more make sure of psi.
+    share = (psi + 10 * math.sqrt(psi) + 10) / n
+    types = ", ".join(["tree_id int", "draw long", f"`{key}` long", *[f"`{c}` double" for c in feature_cols]])
+    samples = features.select(F.col(key).cast("long").alias(key), *feature_cols).mapInPandas(
+        _early_rows(seed, trees, share, key, feature_cols), types
     )
-    if pool_size >= trees * psi:
-        # Enough rows for disjoint samples: tree t takes pool ranks t*psi .. t*psi+psi-1.
-        samples = ranked.withColumn("tree_id", (F.col("pool_rank") / F.lit(psi)).cast("int"))
-    else:
-        # Fewer rows than trees x psi: each tree takes psi consecutive ranks
-        # (modulo the pool) from a start derived from (seed, tree).
-        starts = spark.range(trees).select(
-            F.col("id").cast("int").alias("tree_id"),
-            F.pmod(F.xxhash64(F.lit(seed), F.lit("tree"), F.col("id")), F.lit(pool_size)).alias("__start"),
-        )
-        members = starts.select(
-            "tree_id", F.explode(F.sequence(F.lit(0), F.lit(psi - 1))).alias("__j"), "__start"
-        ).select("tree_id", F.pmod(F.col("__start") + F.col("__j"), F.lit(pool_size)).cast("int").alias("pool_rank"))
-        samples = members.join(ranked, "pool_rank", "inner")
-    max_depth = int(math.ceil(math.log2(psi))) if psi > 1 else 0
-    # The samples are small (at most trees x psi rows), so adaptive execution
-    # would merge them into one task; an explicit partition count keeps the
-    # trees growing in parallel.
+    # The samples are small, so adaptive execution would merge them into one
+    # task; an explicit partition count keeps the trees growing in parallel.
     parallel = max(1, min(trees, spark.sparkContext.defaultParallelism))
     nodes = (
         samples.repartition(parallel, "tree_id")
         .groupBy("tree_id")
-        .applyInPandas(_grow_group(seed, max_depth, feature_cols), NODE_SCHEMA)
+        .applyInPandas(_grow_group(seed, psi, key, feature_cols), NODE_SCHEMA)
     )
     return nodes, psi
 
@@ -247,19 +259,13 @@ def score_rows(
     """Append the isolation score of every row, computed in Arrow batches."""
     from forgeline.operators.layout import spread_for_cpu
 
-    spark = rows.sparkSession
-    rows = spread_for_cpu(rows)
-    shared = spark.sparkContext.broadcast(forest)
-    schema = T.StructType(rows.schema.fields + [T.StructField(score_col, T.DoubleType())])
+    shared = rows.sparkSession.sparkContext.broadcast(forest)
 
-    def score_batches(batches):
-        model = shared.value
-        for pdf in batches:
-            x = pdf[feature_cols].to_numpy(dtype=float)
-            pdf[score_col] = model.scores(x) if len(pdf) else np.zeros(0)
-            yield pdf
+    @F.pandas_udf("double")
+    def score(*features: pd.Series) -> pd.Series:
+        return pd.Series(shared.value.scores(np.column_stack([f.to_numpy(dtype=float) for f in features])))
 
-    return rows.mapInPandas(score_batches, schema)
+    return spread_for_cpu(rows).withColumn(score_col, score(*feature_cols))
 
 
 # Worker code travels by value, so executors need not install this package.

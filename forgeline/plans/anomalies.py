@@ -12,12 +12,22 @@ from pyspark.sql import functions as F
 
 from forgeline.functions.numeric import round_half_away
 from forgeline.operators.anomalies import standardized_columns, zscore_columns
-from forgeline.operators.detection import DetectionSettings, fitted_forest_nodes, score_units
+from forgeline.operators.detection import (
+    DetectionSettings,
+    fit_and_score,
+    fitted_forest_nodes,
+    load_model,
+    save_model,
+    score_units,
+    screen_units,
+)
 from forgeline.operators.ids import assign_serial_ids
 from forgeline.operators.joins import bounded_broadcast
 from forgeline.operators.views import ANOMALY_VIEW_COLUMNS
 from forgeline.plans.common import anomaly_view_of, stored
+from forgeline.plans.load import new_fact_rows
 from forgeline.schemas import ANOMALY_SCHEMA
+from forgeline.session import new_run_dir
 from forgeline.sources.scratch import scratch_scope
 from forgeline.sources.warehouse import Warehouse
 
@@ -118,6 +128,17 @@ def anomaly_rate_by_operator(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def new_unit_screening(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Judge the units of the new landing rows by a model fitted on the stored units, saved and read back."""
+    path = new_run_dir(spark, "detection-model")
+    with scratch_scope(spark):
+        model, _ = fit_and_score(anomaly_view_of(spark, data_dir))
+        save_model(spark, model, path)
+    return screen_units(new_fact_rows(spark, data_dir), load_model(spark, path)).select(
+        "production_id", "engine_id", "torque_zscore", "zscore_anomaly", "iforest_score", "iforest_anomaly", "anomaly_type"
+    )
+
+
 def run_detection(
     warehouse: Warehouse, settings: DetectionSettings = DetectionSettings(), run_started: dt.datetime | None = None
 ) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from forgeline.operators import cleaning
 from forgeline.operators import landing as ops
 from forgeline.session import prepare_session
+from forgeline.sources.raw import read_gateway_csv
 from forgeline.sources.stored import landing_rows
 
 
@@ -15,6 +16,12 @@ def _cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.production_cleaning(cleaning.parse_raw(landing_rows(spark, data_dir)))
 
 
+def import_landing_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Typed rows of the gateways' CSV files below ``path``, whatever order each file's columns have."""
+    prepare_session(spark)
+    return cleaning.parse_raw(read_gateway_csv(spark, path))
+
+
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per landing file: rows, timed rows, rows over a day late and the worst delay."""
     prepare_session(spark)

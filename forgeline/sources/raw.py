@@ -6,10 +6,17 @@ column is read as text; parsing happens in ``forgeline.operators.cleaning``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
+from forgeline.operators.joins import bounded_broadcast
 from forgeline.schemas import RAW_COLUMNS
+from forgeline.sources.scratch import materialize
+
+# Columns that a landing file can have (less one), and files that an error names at most.
+MAX_COLUMNS = 64
+FILES_NAMED = 20
 
 
 def missing_required_columns(df: DataFrame, required: tuple[str, ...] = RAW_COLUMNS) -> list[str]:
@@ -26,24 +33,66 @@ def require_columns(df: DataFrame, required: tuple[str, ...] = RAW_COLUMNS) -> D
     return df
 
 
-def read_gateway_csv(spark: SparkSession, path: str, batch_file_column: bool = True) -> DataFrame:
-    """Headered gateway CSV files, every column as text, bound by name.
+def positional_cells(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
+    """Every record of headered CSV files, headers included, as an array of texts with its file and landing time.
 
-    The landing file of each row is kept in ``batch_file`` (so that a whole
-    file can be accepted or refused as one batch) and its landing time in
-    ``received_at``. A missing path is an error.
+    Text in quotes may hold commas, line breaks and doubled quotes, so each file is read by one task.
+    In files whose lines end in CR LF, such a break inside a text becomes LF.
     """
-    df = (
-        spark.read.option("header", True)
-        .option("inferSchema", False)
-        .option("mode", "PERMISSIVE")
-        .csv(path)
+    names = [f"c{i}" for i in range(MAX_COLUMNS)]
+    options = {"header": False, "multiLine": True, "quote": '"', "escape": '"', "recursiveFileLookup": True}
+    return reader.options(**options).schema(", ".join(f"{n} string" for n in names)).csv(path).select(
+        F.array(*names).alias("cells"),
+        F.col("_metadata.file_path").alias("batch_file"),
+        F.col("_metadata.file_modification_time").alias("received_at"),
     )
-    if batch_file_column and "batch_file" not in df.columns:
-        df = df.withColumn("batch_file", F.col("_metadata.file_path"))
-    if batch_file_column and "received_at" not in df.columns:
-        df = df.withColumn("received_at", F.col("_metadata.file_modification_time"))
-    return df
+
+
+def bind_by_header(cells: DataFrame, files: list[str] | None = None) -> DataFrame:
+    """The required columns of ``positional_cells``, each taken from where its own file's header names it.
+
+    Other columns are ignored; of two columns with one name the first counts. A record that is
+    shorter than its header has nulls at the end. Fails if a file lacks required columns, naming them.
+    A file without any record lacks them all; that is seen only if the names of all ``files`` are given.
+    The records are stored once, so that they keep their order and a file's header is known as its
+    first record.
+    """
+    stored = materialize(cells.withColumn("position", F.monotonically_increasing_id()), "csv-records")
+    headers = materialize(
+        stored.groupBy("batch_file").agg(F.min("position").alias("header_at"), F.min_by("cells", "position").alias("names")), "csv-headers"
+    )
+    _require_headers(headers)
+    if files and len(files) > headers.count():
+        one_slash = F.regexp_replace("batch_file", "^file:/+", "file:/").alias("batch_file")
+        listed = cells.sparkSession.createDataFrame([(f,) for f in files], "batch_file string").select(one_slash)
+        empty = listed.join(headers.select(one_slash), "batch_file", "left_anti")
+        _require_headers(empty.select("batch_file", F.array().cast("array<string>").alias("names")))
+    places = [(F.array_position("names", c) - 1).cast("int").alias(f"at_{c}") for c in RAW_COLUMNS]
+    placed = bounded_broadcast(headers.select("batch_file", "header_at", *places))
+    return stored.join(placed, "batch_file").where("position > header_at").select(
+        *[F.get("cells", F.col(f"at_{c}")).alias(c) for c in RAW_COLUMNS], "batch_file", "received_at"
+    )
+
+
+def _require_headers(headers: DataFrame) -> None:
+    """Fail if a file's header lacks a required column or is too long to be read whole."""
+    lacking = F.sort_array(F.array_except(F.array(*map(F.lit, RAW_COLUMNS)), "names"))
+    faults = headers.select("batch_file", lacking.alias("missing"), F.get("names", F.lit(MAX_COLUMNS - 1)).isNotNull().alias("too_long"))
+    bad = faults.where("size(missing) > 0 OR too_long").orderBy("batch_file").limit(FILES_NAMED).collect()
+    if bad:
+        lines = [f"{r.batch_file}: {r.missing if r.missing else f'{MAX_COLUMNS} columns or more'}" for r in bad]
+        raise ValueError("Missing required raw columns in landing files: " + "; ".join(lines))
+
+
+def read_gateway_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Headered gateway CSV files, every required column as text, bound by each file's own header.
+
+    ``batch_file`` is the file a row comes from (so that a whole file can be accepted or refused as one
+    batch) and ``received_at`` the file's landing time. A missing path is an error, and so is a file
+    that lacks a required column; an empty file lacks them all.
+    """
+    cells = positional_cells(spark.read, path)
+    return bind_by_header(cells, cells.inputFiles())
 
 
 def raw_column_check(raw: DataFrame, spark: SparkSession) -> DataFrame:

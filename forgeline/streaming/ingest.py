@@ -13,12 +13,12 @@ watermark, and daily totals are merged into the day each row belongs to.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from forgeline.plans.incremental import DAILY_TOTALS, DAILY_TOTALS_SCHEMA, appended_facts, load_group, pending_files
-from forgeline.schemas import FACT_SCHEMA, QUARANTINE_SCHEMA, RAW_COLUMNS, RAW_SCHEMA
+from forgeline.schemas import FACT_SCHEMA, QUARANTINE_SCHEMA, RAW_SCHEMA
 from forgeline.session import prepare_session
+from forgeline.sources.raw import bind_by_header, positional_cells
 from forgeline.sources.scratch import materialize, scratch_scope
 from forgeline.sources.warehouse import QUARANTINE, Warehouse
 
@@ -29,21 +29,15 @@ def landing_stream(
     """Raw landing rows as a stream, oldest files first.
 
     Parquet landing files carry ``batch_file`` and ``received_at``. Gateway
-    CSV files carry only the nine data columns; the file's path and landing
-    time then come from the file itself.
+    CSV files carry only the nine data columns, in any order; their records are
+    bound to columns in each micro-batch, which holds whole files.
     """
     # By default the file source drops files over a week older than the newest one; a late file must still load.
     reader = (
         spark.readStream.option("maxFilesPerTrigger", files_per_trigger).option("latestFirst", False).option("maxFileAge", "36500d")
     )
     if file_format == "csv":
-        schema = ", ".join(f"`{c}` string" for c in RAW_COLUMNS)
-        stream = reader.schema(schema).option("header", True).csv(landing_path)
-        return stream.select(
-            *RAW_COLUMNS,
-            F.col("_metadata.file_path").alias("batch_file"),
-            F.col("_metadata.file_modification_time").alias("received_at"),
-        )
+        return positional_cells(reader, landing_path)
     return reader.schema(RAW_SCHEMA).parquet(landing_path)
 
 
@@ -51,6 +45,8 @@ def _load_micro_batch(warehouse_root: str):
     def load(batch: DataFrame, batch_id: int) -> None:
         wh = Warehouse(batch.sparkSession, warehouse_root)
         with scratch_scope(batch.sparkSession):
+            if "cells" in batch.columns:
+                batch = bind_by_header(batch)
             files = materialize(pending_files(wh, batch), "pending-files")
             if files.isEmpty():
                 return
