@@ -93,10 +93,10 @@ def run_batch_load(
         return write_load(warehouse, plan, refresh_operators)
 
 
-def fresh_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
+def fresh_warehouse(spark: SparkSession, data_dir: str, with_log: bool = False) -> Warehouse:
     """A new warehouse in the shared scratch folder, starting from the export in ``data_dir``."""
     prepare_session(spark)
-    return Warehouse.from_export(spark, new_run_dir(spark, "warehouse"), data_dir)
+    return Warehouse.from_export(spark, new_run_dir(spark, "warehouse"), data_dir, with_log)
 
 
 def _loaded(spark: SparkSession, data_dir: str, refresh_operators: bool = False) -> Warehouse:

@@ -22,6 +22,7 @@ EXPORTED_NAMES = {
     "dim_machine": "machine_registry",
     "dim_operator": "operator_roster",
 }
+EXPORTED_LOG = "logged_anomalies"
 
 
 def _table_path(data_dir: str, name: str) -> str:

@@ -22,7 +22,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 from forgeline.schemas import WAREHOUSE_SCHEMAS
-from forgeline.sources.stored import EXPORTED_NAMES, StoredTables
+from forgeline.sources.stored import EXPORTED_LOG, EXPORTED_NAMES, StoredTables
 
 # Tables kept beside the star schema: the quarantine of refused raw rows and
 # the log of loaded landing files.
@@ -186,12 +186,15 @@ class Warehouse:
     # -- life cycle ---------------------------------------------------------------
 
     @classmethod
-    def from_export(cls, spark: SparkSession, root: str, data_dir: str) -> "Warehouse":
-        """A warehouse whose first version lists the exported star tables in place."""
+    def from_export(cls, spark: SparkSession, root: str, data_dir: str, with_log: bool = False) -> "Warehouse":
+        """A warehouse whose first version lists the exported star tables in place.
+
+        Its anomaly log is empty, or the exported one ``with_log``.
+        """
         wh = cls(spark, root)
         if wh.version() == 0:
             tables = {t: [os.path.join(data_dir, f"{n}.parquet")] for t, n in EXPORTED_NAMES.items()}
-            tables["production_anomalies"] = []
+            tables["production_anomalies"] = [os.path.join(data_dir, f"{EXPORTED_LOG}.parquet")] if with_log else []
             wh._publish({"tables": tables, "counters": {}}, 0)
         return wh
 
