@@ -71,9 +71,20 @@ def _merge_daily_totals(warehouse: Warehouse, facts: DataFrame) -> DataFrame:
     )
 
 
-def load_group(warehouse: Warehouse, raw: DataFrame, files: DataFrame, keep_daily_totals: bool = True) -> int:
+def load_group(
+    warehouse: Warehouse,
+    raw: DataFrame,
+    files: DataFrame,
+    keep_daily_totals: bool = True,
+    appends: dict[str, list[str]] | None = None,
+    replaces: dict[str, list[str]] | None = None,
+    counters: dict[str, int] | None = None,
+) -> int:
     """Load the landing files listed in ``files`` (batch_file, sequence) as one
-    atomic warehouse version. Returns the number of facts appended."""
+    atomic warehouse version. Returns the number of facts appended.
+
+    ``appends``, ``replaces`` and ``counters`` are published with the load.
+    """
     chosen = bounded_broadcast(files.select("batch_file", F.col("sequence").alias("__batch_rank")))
     rows = raw.join(chosen.select("batch_file"), "batch_file", "left_semi")
     plan = plan_batch_load(rows, warehouse.stored(), batch_ranks=chosen)
@@ -82,8 +93,8 @@ def load_group(warehouse: Warehouse, raw: DataFrame, files: DataFrame, keep_dail
         raise LoadRejected(f"fact checks failed: {failing}")
     load_id = uuid.uuid4().hex
     facts = materialize(plan.facts, "facts")
-    appends: dict[str, list[str]] = {}
-    replaces: dict[str, list[str]] = {}
+    appends = {table: list(paths) for table, paths in (appends or {}).items()}
+    replaces = dict(replaces or {})
     if not plan.new_dates.isEmpty():
         appends["dim_date"] = [warehouse.write_segment("dim_date", plan.new_dates)]
     if not plan.new_machines.isEmpty():
@@ -96,7 +107,7 @@ def load_group(warehouse: Warehouse, raw: DataFrame, files: DataFrame, keep_dail
         if keep_daily_totals:
             replaces[DAILY_TOTALS] = [warehouse.write_segment(DAILY_TOTALS, _merge_daily_totals(warehouse, facts))]
     if not plan.quarantine.isEmpty():
-        appends[QUARANTINE] = [warehouse.write_segment(QUARANTINE, plan.quarantine)]
+        appends.setdefault(QUARANTINE, []).append(warehouse.write_segment(QUARANTINE, plan.quarantine))
     refused = plan.rejections.select("batch_file").distinct().withColumn("__refused", F.lit(True))
     per_file = plan.accepted.groupBy("batch_file").agg(F.count(F.lit(1)).alias("facts"))
     log = (
@@ -111,7 +122,7 @@ def load_group(warehouse: Warehouse, raw: DataFrame, files: DataFrame, keep_dail
         )
     )
     appends[LOAD_LOG] = [warehouse.write_segment(LOAD_LOG, log, name=f"load-{load_id}")]
-    warehouse.commit(appends=appends, replaces=replaces)
+    warehouse.commit(appends=appends, replaces=replaces, counters=counters)
     return fact_count
 
 

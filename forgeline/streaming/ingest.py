@@ -4,23 +4,26 @@ The stream reads the landing folder file by file (a file's rows always
 arrive in the same micro-batch, so a bad file can be refused whole). Each
 micro-batch is handed to ``load_group``, which publishes its dimension rows,
 facts, quarantined rows, daily totals and load-log entries as one warehouse
-version. Files already in the load log are skipped, so a micro-batch that is
+version, together with the micro-batch's number. So a micro-batch that is
 replayed after a failure writes nothing twice; the stream's checkpoint keeps
-the source offsets. Late rows are loaded like any other: there is no
+the source offsets. Rows that arrive after their file was loaded are quarantined
+(``forgeline.streaming.pieces`` loads batches that come in several pieces). Late rows are loaded like any other: there is no
 watermark, and daily totals are merged into the day each row belongs to.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from forgeline.operators.joins import bounded_broadcast
 from forgeline.plans.incremental import DAILY_TOTALS, DAILY_TOTALS_SCHEMA, appended_facts, load_group, pending_files
-from forgeline.schemas import FACT_SCHEMA, QUARANTINE_SCHEMA, RAW_SCHEMA
+from forgeline.schemas import FACT_SCHEMA, LOAD_LOG_SCHEMA, QUARANTINE_SCHEMA, RAW_SCHEMA
 from forgeline.session import prepare_session
 from forgeline.sources.raw import bind_by_header, positional_cells
 from forgeline.sources.scratch import materialize, scratch_scope
-from forgeline.sources.warehouse import QUARANTINE, Warehouse
+from forgeline.sources.warehouse import LOAD_LOG, QUARANTINE, Warehouse
 
 
 def landing_stream(
@@ -41,20 +44,37 @@ def landing_stream(
     return reader.schema(RAW_SCHEMA).parquet(landing_path)
 
 
-def _load_micro_batch(warehouse_root: str):
+def _late_pieces(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
+    """Rows of landing files that were loaded before, ready for the quarantine."""
+    logged = bounded_broadcast(warehouse.read(LOAD_LOG, LOAD_LOG_SCHEMA).select("batch_file"))
+    late = raw.join(logged, "batch_file", "left_semi").withColumn("reason", F.lit("batch_already_loaded"))
+    return late.select(*QUARANTINE_SCHEMA.names)
+
+
+def _load_micro_batch(warehouse_root: str, stream: str = "landing"):
     def load(batch: DataFrame, batch_id: int) -> None:
         wh = Warehouse(batch.sparkSession, warehouse_root)
+        if is_replay(wh, stream, batch_id):
+            return
         with scratch_scope(batch.sparkSession):
             if "cells" in batch.columns:
                 batch = bind_by_header(batch)
             files = materialize(pending_files(wh, batch), "pending-files")
+            late = materialize(_late_pieces(wh, batch), "late-pieces")
+            appends = {} if late.isEmpty() else {QUARANTINE: [wh.write_segment(QUARANTINE, late)]}
             if files.isEmpty():
-                return
-            load_group(wh, batch, files)
+                wh.commit(appends=appends, counters={stream: batch_id})
+            else:
+                load_group(wh, batch, files, appends=appends, counters={stream: batch_id})
 
     return load
 
 
+def is_replay(warehouse: Warehouse, stream: str, batch_id: int) -> bool:
+    """Whether ``warehouse`` already holds this micro-batch of ``stream``."""
+    return batch_id <= warehouse.manifest()["counters"].get(stream, -1)
+
+
 def start_fact_ingest(
     spark: SparkSession,
     landing_path: str,
@@ -72,7 +92,7 @@ def start_fact_ingest(
     prepare_session(spark)
     stream = landing_stream(spark, landing_path, file_format, files_per_trigger)
     writer = (
-        stream.writeStream.foreachBatch(_load_micro_batch(warehouse_root))
+        stream.writeStream.foreachBatch(_load_micro_batch(warehouse_root, checkpoint_path))
         .option("checkpointLocation", checkpoint_path)
         .queryName(f"fact-ingest-{abs(hash(warehouse_root)) % 10_000_000}")
     )
