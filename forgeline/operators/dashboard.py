@@ -94,15 +94,16 @@ def defect_share_by_line(filtered: DataFrame) -> DataFrame:
     )
 
 
-def cycle_time_histogram(filtered: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFrame:
+def cycle_time_histogram(filtered: DataFrame, bins: int = HISTOGRAM_BINS, extent: DataFrame | None = None) -> DataFrame:
     """Equal-width bins between the minimum and maximum cycle time.
 
     Bin k covers [lo + k*width, lo + (k+1)*width); the maximum falls in the
     last bin. Constant data is widened by 0.5 on each side. Every bin appears,
-    empty ones with count 0; no rows when there is no value.
+    empty ones with count 0; no rows when there is no value. ``extent`` (one row: the
+    smallest value ``mn``, the largest ``mx`` and their number ``n``) saves a scan.
     """
     values = filtered.select(_as_double("cycle_time_seconds").alias("x")).where(F.col("x").isNotNull())
-    raw = values.agg(F.min("x").alias("mn"), F.max("x").alias("mx"), F.count(F.lit(1)).alias("n"))
+    raw = extent if extent is not None else values.agg(F.min("x").alias("mn"), F.max("x").alias("mx"), F.count(F.lit(1)).alias("n"))
     bounds = raw.where(F.col("n") > 0).select(
         F.when(F.col("mn") == F.col("mx"), F.col("mn") - 0.5).otherwise(F.col("mn")).alias("lo"),
         F.when(F.col("mn") == F.col("mx"), F.col("mx") + 0.5).otherwise(F.col("mx")).alias("hi"),

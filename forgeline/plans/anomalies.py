@@ -29,6 +29,7 @@ from forgeline.plans.load import new_fact_rows
 from forgeline.schemas import ANOMALY_SCHEMA
 from forgeline.session import new_run_dir
 from forgeline.sources.scratch import scratch_scope
+from forgeline.sources.stored import StoredTables
 from forgeline.sources.warehouse import Warehouse
 
 DETECTED_COLUMNS = [c for c in ANOMALY_VIEW_COLUMNS if c != "machine_description"] + [
@@ -140,24 +141,27 @@ def new_unit_screening(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_detection(
-    warehouse: Warehouse, settings: DetectionSettings = DetectionSettings(), run_started: dt.datetime | None = None
+    warehouse: Warehouse,
+    settings: DetectionSettings = DetectionSettings(),
+    run_started: dt.datetime | None = None,
+    tables: StoredTables | None = None,
 ) -> DataFrame:
     """Detect anomalies over the warehouse and append them to its anomaly log.
 
     Ids continue after the log's largest id in (full_date, production_id)
     order; ``detected_at`` is the run's start (local wall clock). The log is
     created when absent; no anomalies means nothing is written or created.
+    ``tables`` is the state of the warehouse to look at, by default the newest.
     Returns the appended rows.
     """
     with scratch_scope(warehouse.spark):
-        return _detect_and_log(warehouse, settings, run_started or dt.datetime.now())
+        return _detect_and_log(warehouse, settings, run_started or dt.datetime.now(), tables or warehouse.stored())
 
 
-def _detect_and_log(warehouse: Warehouse, settings: DetectionSettings, started: dt.datetime) -> DataFrame:
+def _detect_and_log(warehouse: Warehouse, settings: DetectionSettings, started: dt.datetime, tables: StoredTables) -> DataFrame:
     from forgeline.operators.views import anomaly_view
 
     spark = warehouse.spark
-    tables = warehouse.stored()
     view = anomaly_view(tables.facts(), tables.machines(), tables.dates())
     detected = score_units(view, settings).where(F.col("anomaly_type") != "none").select(*DETECTED_COLUMNS)
     if detected.isEmpty():

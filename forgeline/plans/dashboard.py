@@ -10,7 +10,10 @@ from forgeline.operators import dashboard as ops
 from forgeline.operators import views
 from forgeline.operators.dashboard import DateLike
 from forgeline.operators.joins import bounded_broadcast
+from forgeline.operators.summary import dashboard_panels, unit_summary
 from forgeline.plans.common import dashboard_view_of, quality_view_of, stored
+from forgeline.sources.scratch import materialize
+from forgeline.sources.stored import StoredTables
 
 
 def _filtered(spark, data_dir, start_date, end_date, assembly_line) -> DataFrame:
@@ -113,42 +116,31 @@ def rolling_7day_defect_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dashboard_refresh(
-    spark: SparkSession,
-    data_dir: str,
+    tables: StoredTables,
     start_date: DateLike = None,
     end_date: DateLike = None,
     assembly_line: int | None = None,
     top_n: int = 5,
-    cache: bool = True,
 ) -> dict[str, DataFrame]:
-    """The whole dashboard: the joined view is read once (and persisted when
-    ``cache`` is set), then KPIs, trend, line defects, histogram and top
-    downtime are derived from it.
+    """The whole dashboard: KPIs, trend, line defects, histogram and top downtime, by panel name.
 
-    Returns the result frames by name. With ``cache`` the caller owns the
-    persisted filtered view and may release it with ``unpersist``.
+    The facts are read twice: for a summary per machine and day, stored and read by all panels, and
+    for the histogram's bins.
     """
-    view = dashboard_view_of(spark, data_dir)
-    filtered = _filtered(spark, data_dir, start_date, end_date, assembly_line)
-    if cache:
-        filtered = filtered.persist()
-    return {
-        "filter_domain": ops.filter_domain(view),
-        "production_kpis": ops.production_kpis(filtered),
-        "daily_torque_trend": ops.daily_torque_trend(filtered).orderBy("full_date"),
-        "defect_share_by_line": ops.defect_share_by_line(filtered).orderBy("assembly_line"),
-        "cycle_time_histogram": ops.cycle_time_histogram(filtered).orderBy("bin"),
-        "top_downtime_machines": ops.top_downtime_machines(filtered, top_n),
-    }
+    filters = {"start_date": start_date, "end_date": end_date, "assembly_line": assembly_line}
+    facts, machines, dates = tables.facts(), tables.machines(), tables.dates()
+    view = views.dashboard_view(ops.facts_in_days(facts, start_date, end_date), machines, dates)
+    summary = materialize(unit_summary(facts), "unit-summary")
+    return dashboard_panels(summary, ops.apply_filters(view, **filters), machines, dates, filters, top_n)
 
 
 def dashboard_refresh_panels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dashboard job as one long table: (panel, item, metric, value).
+    """The dashboard job over the exported tables, as one long table."""
+    return panels_as_rows(dashboard_refresh(stored(spark, data_dir)))
 
-    Every panel of ``dashboard_refresh`` is flattened so that the whole
-    refresh can be checked or exported in one frame.
-    """
-    panels = dashboard_refresh(spark, data_dir, cache=False)
+
+def panels_as_rows(panels: dict[str, DataFrame]) -> DataFrame:
+    """Every panel of ``dashboard_refresh`` in one long table: (panel, item, metric, value)."""
 
     def melt(name: str, df: DataFrame, item: str, metrics: list[str]) -> DataFrame:
         stacked = F.inline(

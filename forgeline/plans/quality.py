@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from forgeline.functions.formatting import report_value_text
 from forgeline.operators import quality as ops
-from forgeline.plans.common import quality_view_of
+from forgeline.operators.summary import quality_report_rows, unit_summary
+from forgeline.plans.common import quality_view_of, stored
 from forgeline.session import new_run_dir
 from forgeline.sources.files import write_single_csv
 from forgeline.sources.scratch import materialize
-from forgeline.sources.stored import landing_rows
+from forgeline.sources.stored import StoredTables, landing_rows
 
 
 def missing_percentages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,32 +52,26 @@ def daily_torque_drift(spark: SparkSession, data_dir: str, threshold: float = 3.
     return ops.drift_ranking(out, "date_id")
 
 
-def _report_rows(spark: SparkSession, data_dir: str, threshold: float) -> DataFrame:
-    view = quality_view_of(spark, data_dir)
-    missing = ops.missing_percentages(view, token_aware=False)
-    defects = ops.defect_rate_by_line(view)
-    torque = ops.avg_torque_by_machine(view)
-    drift = ops.group_drift(torque.select("machine_id", "avg_torque"), "machine_id", threshold)
-    return ops.quality_report_rows(missing, defects, torque, drift)
+def report_rows(tables: StoredTables, threshold: float = 3.0) -> DataFrame:
+    """The report's rows with their sort keys; the facts are read once, for a stored summary."""
+    summary = materialize(unit_summary(tables.facts()), "unit-summary")
+    return quality_report_rows(summary, tables.machines(), threshold)
 
 
 def quality_report(spark: SparkSession, data_dir: str, threshold: float = 3.0) -> DataFrame:
     """Long-form report: missingness, line defect rate and volume, machine torque,
     volume and drift, as (scope, entity, metric, value)."""
-    rows = _report_rows(spark, data_dir, threshold)
+    rows = report_rows(stored(spark, data_dir), threshold)
     return rows.orderBy(*ops.REPORT_ORDER).select("scope", "entity", "metric", "value")
 
 
-def data_quality_job(
-    spark: SparkSession, data_dir: str, output_path: str | None = None, threshold: float = 3.0
-) -> DataFrame:
-    """Compute the report and write it as one headered CSV, replacing any earlier one.
+def write_report(rows: DataFrame, path: str) -> DataFrame:
+    """Write ``report_rows`` as one headered CSV at ``path``, replacing any earlier one.
 
     The report has a few rows per column, line and machine, so numbering it
     with one ordered window and writing it through one task is cheap.
     Returns the written rows with their 1-based ``position`` in the file.
     """
-    rows = _report_rows(spark, data_dir, threshold)
     numbered = rows.select(
         F.row_number().over(Window.orderBy(*ops.REPORT_ORDER)).cast("int").alias("position"),
         "scope",
@@ -86,6 +81,13 @@ def data_quality_job(
     )
     # Materialise once: the same rows are written and returned.
     written = materialize(numbered, "quality-report")
-    target = output_path or os.path.join(new_run_dir(spark, "quality-report"), "quality_report.csv")
-    write_single_csv(written.orderBy("position").drop("position"), target)
+    write_single_csv(written.orderBy("position").drop("position"), path)
     return written.orderBy("position")
+
+
+def data_quality_job(
+    spark: SparkSession, data_dir: str, output_path: str | None = None, threshold: float = 3.0
+) -> DataFrame:
+    """Compute the report over the exported tables and write it as one CSV file; return the written rows."""
+    target = output_path or os.path.join(new_run_dir(spark, "quality-report"), "quality_report.csv")
+    return write_report(report_rows(stored(spark, data_dir), threshold), target)
