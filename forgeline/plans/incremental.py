@@ -23,7 +23,7 @@ from forgeline.operators.load import plan_batch_load
 from forgeline.plans.load import REQUIRED_TABLES, LoadRejected, fresh_warehouse
 from forgeline.schemas import FACT_SCHEMA, LOAD_LOG_SCHEMA
 from forgeline.sources.raw import require_columns
-from forgeline.sources.scratch import materialize, scratch_scope
+from forgeline.sources.scratch import materialize, scratch_scope, store
 from forgeline.sources.stored import landing_rows
 from forgeline.sources.warehouse import LOAD_LOG, QUARANTINE, Warehouse
 
@@ -139,23 +139,28 @@ def run_incremental_load(
     """
     require_columns(raw)
     warehouse.require_tables(REQUIRED_TABLES)
-    with scratch_scope(warehouse.spark):
+    spark = warehouse.spark
+    with scratch_scope(spark):
         pending = materialize(pending_files(warehouse, raw), "pending-files")
-        total = pending.count()
-        if total == 0:
+        first, last = pending.agg(F.min("sequence"), F.max("sequence")).first()
+        if first is None:
             return 0
-        first = pending.agg(F.min("sequence")).first()[0]
-        loads = 0
-        start = first
-        while start < first + total:
-            if max_loads is not None and loads >= max_loads:
-                break
-            group = pending.where((F.col("sequence") >= start) & (F.col("sequence") < start + files_per_load))
-            with scratch_scope(warehouse.spark):
-                load_group(warehouse, raw, group)
-            loads += 1
-            start += files_per_load
-        return loads
+        groups = (last - first) // files_per_load + 1
+        groups = groups if max_loads is None else min(groups, max_loads)
+        pending = pending.withColumn("load_group", F.floor((F.col("sequence") - first) / files_per_load)).where(F.col("load_group") < groups)
+        staged = _stage_groups(raw, pending)
+        for number in range(groups):
+            with scratch_scope(spark):
+                group = spark.read.schema(raw.schema).parquet(f"{staged}/load_group={number}")
+                load_group(warehouse, group, pending.where(F.col("load_group") == number).drop("load_group"))
+        return groups
+
+
+def _stage_groups(raw: DataFrame, pending: DataFrame) -> str:
+    """Store the rows of the ``pending`` files once, in a folder per load group, so that no group reads all rows."""
+    numbered = raw.join(bounded_broadcast(pending.select("batch_file", "load_group")), "batch_file").select(*raw.columns, "load_group")
+    # Gives a group few files, and a large group several tasks.
+    return store(numbered.hint("rebalance", "load_group"), "load-groups", "load_group")
 
 
 def appended_facts(warehouse: Warehouse, above: int) -> DataFrame:

@@ -25,15 +25,19 @@ from forgeline.session import new_run_dir
 _MADE: ContextVar[list[str] | None] = ContextVar("made", default=None)
 
 
-def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
-    """Write ``df`` to a fresh folder in the shared scratch area and read it back."""
-    spark = df.sparkSession
-    path = new_run_dir(spark, label)
-    df.write.parquet(path)
+def store(df: DataFrame, label: str, *partition_columns: str) -> str:
+    """Write ``df`` to a fresh folder in the shared scratch area; return its path."""
+    path = new_run_dir(df.sparkSession, label)
+    df.write.partitionBy(*partition_columns).parquet(path)
     made = _MADE.get()
     if made is not None:
         made.append(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return path
+
+
+def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
+    """Write ``df`` to a fresh folder in the shared scratch area and read it back."""
+    return df.sparkSession.read.schema(df.schema).parquet(store(df, label))
 
 
 @contextlib.contextmanager

@@ -148,6 +148,23 @@ def test_incremental_on_landing_table(spark, small_dir, scratch_dir):
     assert sorted(map(tuple, got)) == sorted(map(tuple, want))
 
 
+def test_landing_rows_are_read_as_often_for_many_groups(spark, landing, scratch_dir):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(frames):
+        reads.add(1)
+        yield from frames
+
+    raw = _raw(spark, landing).coalesce(1)
+    raw = raw.mapInPandas(counted, raw.schema)
+    seen = []
+    for files_per_load in (1, 4):
+        before = reads.value
+        run_incremental_load(_fresh(spark, scratch_dir, f"by-{files_per_load}"), raw, files_per_load=files_per_load)
+        seen.append(reads.value - before)
+    assert seen == [2, 2]
+
+
 def test_compaction_keeps_rows_and_ids(spark, landing, scratch_dir):
     wh = _fresh(spark, scratch_dir, "compact")
     run_incremental_load(wh, _raw(spark, landing), files_per_load=1)
