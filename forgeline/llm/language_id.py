@@ -197,7 +197,7 @@ def held_out(doc_id: Column) -> Column:
 def fit_on_documents(docs: DataFrame) -> LanguageModel:
     """The model for a table with ``doc_id``, ``text`` and ``lang``."""
     labelled = docs.where(~held_out(F.col("doc_id"))).select(F.col("doc_id").alias("id"), "text", "lang")
-    return fit_language_model(labelled, docs)
+    return fit_language_model(labelled, labelled)
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,3 +1,5 @@
+import zlib
+
 import pytest
 
 from forgeline.llm.language_id import document_languages, drop_unidentified, fit_on_documents, language_of
@@ -28,6 +30,13 @@ def test_odd_texts(spark):
     assert kept.columns == ["doc_id", "text", "lang", "found"] and kept.count() == 62
 
 
+def test_held_out_texts_teach_nothing(spark):
+    rows = [(i, ["the cat and the dog", "der hund und die katze"][i % 2], ["en", "de"][i % 2]) for i in range(80)]
+    other = [(i, "zzz qqq" if zlib.crc32(str(i).encode()) % 4 == 2 else text, lang) for i, text, lang in rows]
+    one, two = (fit_on_documents(spark.createDataFrame(r, "doc_id long, text string, lang string")) for r in (rows, other))
+    assert rows != other and (one.idf == two.idf).all() and (one.weights == two.weights).all() and one.temperature == two.temperature
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], SCHEMA)
     assert drop_unidentified(docs, fit_on_documents(docs)).count() == 0
