@@ -174,7 +174,9 @@ def read_packages(packages: DataFrame, with_payload: bool = True) -> DataFrame:
     ranges = materialize(packages.mapInPandas(locate, "path string, start long, lengths array<long>"), "record-ranges")
     payload = ", payload binary" if with_payload else ""
     schema = f"page_id long, url string, payload_bytes long, payload_digest string, record_type string, refers_to long{payload}"
-    return ranges.repartition("path", "start").mapInPandas(read, schema)
+    # The rows are tiny, but each stands for up to RANGE_BYTES of an archive; a number of tasks keeps Spark from merging them.
+    tasks = max(1, min(ranges.count(), 8 * ranges.sparkSession.sparkContext.defaultParallelism))
+    return ranges.repartition(tasks, "path", "start").mapInPandas(read, schema)
 
 
 def archive_pages(pages: DataFrame, folder: str) -> DataFrame:
