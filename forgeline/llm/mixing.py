@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from forgeline.llm.tables import WORD_PATTERN, read_table
+from forgeline.operators.joins import bounded_broadcast
 from forgeline.sources.scratch import materialize
 
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -57,6 +58,15 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD_PATTERN)), F.lit(0)).cast("long")
 
 
+def sampling_key(id_: Column, quality: Column | None, seed: int) -> Column:
+    """An exponential random number for a row, with its quality weight as the rate."""
+    weight = F.lit(1.0) if quality is None else F.when(quality > 0, quality.cast("double")).otherwise(F.lit(1.0))
+    draw = F.xxhash64(F.lit(seed), F.coalesce(id_.cast("string"), F.lit("")))
+    # A uniform number strictly between 0 and 1.
+    uniform = (F.shiftrightunsigned(draw, 11).cast("double") + 0.5) / float(1 << 53)
+    return -F.log(uniform) / weight
+
+
 def mix(docs: DataFrame, id_col: str = "doc_id", source_col: str = "source", size: Column | None = None,
         quality: Column | None = None, carry: list[str] | None = None, seed: int = 0) -> DataFrame:
     """Decide how often each document enters the mix.
@@ -72,16 +82,12 @@ def mix(docs: DataFrame, id_col: str = "doc_id", source_col: str = "source", siz
     null or non-positive ``quality`` counts as 1. Rows repeated with one id stand side by
     side in the order and count separately. An empty table gives an empty result.
     """
-    weight = F.lit(1.0) if quality is None else F.when(quality > 0, quality.cast("double")).otherwise(F.lit(1.0))
-    draw = F.xxhash64(F.lit(seed), F.coalesce(docs[f"`{id_col}`"].cast("string"), F.lit("")))
-    # A uniform number strictly between 0 and 1; the key is exponential with rate ``weight``.
-    uniform = (F.shiftrightunsigned(draw, 11).cast("double") + 0.5) / float(1 << 53)
     rows = docs.select(
         F.struct(*[docs[f"`{c}`"] for c in (docs.columns if carry is None else carry)]).alias("row"),
         docs[f"`{id_col}`"].cast("string").alias("id"),
         docs[f"`{source_col}`"].cast("string").alias("source"),
         (word_count(docs["text"]) if size is None else size).alias("size"),
-        (-F.log(uniform) / weight).alias("key"),
+        sampling_key(docs[f"`{id_col}`"], quality, seed).alias("key"),
     ).withColumn("range", F.floor((1 - F.exp(-F.col("key"))) * KEY_RANGES).cast("int"))
     ranges = rows.groupBy("source", "range").agg(F.sum("size").alias("range_size"))
     sources = source_targets(ranges.groupBy("source").agg(F.sum("range_size").alias("source_size")))
@@ -114,12 +120,31 @@ def mixed_documents(docs: DataFrame, labels: DataFrame | None = None, seed: int
     """The mix itself: ``docs`` with every document as many times as the mix repeats it.
 
     ``labels`` (``doc_id`` and ``quality``) make good documents likelier to be in a partial pass than bad ones.
+    The mix is decided without texts. It comes down to a number of passes per source and the last document of
+    the partial pass, and by these the documents are filtered where they are. Rows equal in id and size share
+    a place in the order, so they enter together. Other columns may have any names.
     """
-    weighted = docs if labels is None else with_labelled_quality(docs, labels)
-    quality = None if labels is None else weighted["quality_weight"]
+    labels = docs.sparkSession.createDataFrame([], "doc_id long, quality int") if labels is None else labels
+
+    def placed(*carried: Column) -> DataFrame:
+        rows = docs.select(*carried, docs["doc_id"], docs["source"].cast("string").alias("source"), word_count(docs["text"]).alias("words"))
+        rows = with_labelled_quality(rows, labels)
+        key = sampling_key(F.col("doc_id"), F.col("quality_weight"), seed)
+        return rows.withColumn("place", F.struct(key.alias("key"), F.col("doc_id").cast("string").alias("id"), "words"))
+
+    narrow = materialize(placed(), "sized-documents")
+    decided = mix(narrow, size=narrow["words"], quality=narrow["quality_weight"], carry=["source", "place"], seed=seed)
+    last = decided.groupBy("row.source", "repeats").agg(F.max("row.place").alias("last"))
+    sources = materialize(
+        last.groupBy(F.col("source").alias("name"))
+        .agg(F.min("repeats").alias("fewer"), F.max("repeats").alias("more"), F.max_by("last", "repeats").alias("last")), "source-passes",
+    )
+    repeats = F.when(F.col("place") <= F.col("last"), F.col("more")).otherwise(F.col("fewer"))
     return (
-        mix(weighted, quality=quality, carry=docs.columns, seed=seed).where("repeats > 0")
-        .select("row", F.explode(F.sequence(F.lit(1), F.col("repeats"))).alias("copy")).select("row.*")
+        placed(F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("row"))
+        .join(bounded_broadcast(sources), F.col("source").eqNullSafe(F.col("name")))
+        .select("row", repeats.alias("repeats")).where("repeats > 0")
+        .select("row", F.explode(F.sequence(F.lit(1), F.col("repeats")))).select("row.*")
     )
 
 

@@ -82,3 +82,13 @@ def test_mixed_documents_prefer_good_ones(spark):
     assert mixed.columns == ["doc_id", "text", "source", "size"]
     taken = {r[0]: r[1] for r in mixed.where("source = 'big'").groupBy((mixed["doc_id"] % 2).alias("good")).count().collect()}
     assert taken[1] > 1.3 * taken[0] > 0
+
+
+def test_mixed_documents_follow_the_mix(spark, medium_dir):
+    docs, labels = (spark.read.parquet(f"{medium_dir}/{name}.parquet") for name in ("documents", "labels"))
+    # Names that the operator uses itself.
+    docs = docs.selectExpr("*", "1 AS label", "'x' AS quality_weight", "2 AS words", "3 AS place", "4 AS last", "5 AS row")
+    mixed = mixed_documents(docs, labels)
+    assert mixed.columns == docs.columns
+    expected = {r.doc_id: r.taken // r.size for r in document_mix(spark, medium_dir).collect() if r.taken}
+    assert {r.doc_id: r["count"] for r in mixed.where("text RLIKE '[^ \t-\r]'").groupBy("doc_id").count().collect()} == expected
