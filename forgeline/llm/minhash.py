@@ -11,10 +11,10 @@ estimate falls below the cut with probability under 1e-5; more similar pairs are
 safer still.
 
 Documents with equal sets count as one node. In a band's bucket, a few pivots are
-compared with all other members, and members already joined to a pivot are skipped.
-Rounds with more pivots follow until no bucket holds two members that are neither
-joined nor compared. So every link between candidates takes effect, without listing
-the pairs inside a large group of near copies.
+compared with all other members, which joins most of a large group of near copies
+and closes most buckets. In the buckets left, members that aren't joined yet are
+compared in blocks, each pair in the first band that it shares. So every link between
+candidates takes effect, without listing the pairs inside a large group.
 """
 
 from __future__ import annotations
@@ -23,6 +23,7 @@ from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,8 +44,10 @@ THRESHOLD_PERCENT = 75
 SAFETY = 4.5
 # Buckets up to this size compare all their members at once; larger ones start with a single pivot.
 SMALL_BUCKET = 16
-# Each round takes so many times the pivots of the one before.
-MORE_PIVOTS = 64
+# Pivots of a larger bucket in each round before its members are compared with each other.
+PIVOTS = (1, 8)
+# Members of a bucket that one task compares with as many others.
+BLOCK = 512
 
 _RANDOM = np.random.default_rng(7)
 _FACTORS = _RANDOM.integers(0, 1 << 31, SIGNATURE_MINIMA, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
@@ -170,29 +173,89 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def _labels(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _pairs_with_pivots(members: DataFrame, pivots: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``a``, ``b`` of a member and a pivot of its bucket that aren't joined and may reach the threshold."""
+    n, m = F.col("pivot.sketch.n_shingles"), F.col("sketch.n_shingles")
+    return (
+        members.join(pivots, "key")
+        .where(F.col("label") != F.col("pivot.label"))
+        .where((100 * n >= percent * m) & (100 * m >= percent * n))
+        .where(may_reach("sketch", "pivot.sketch", percent, 4) & may_reach("sketch", "pivot.sketch", percent, SIGNATURE_LONGS))
+        .select(F.least("node", "pivot.node").alias("a"), F.greatest("node", "pivot.node").alias("b")).distinct()
+    )
+
+
+def block_pairs(first: pd.DataFrame, second: pd.DataFrame, same: bool, percent: int) -> np.ndarray:
+    """Row numbers of the pairs between two parts of a bucket that may reach the threshold.
+
+    Leaves out pairs with one label and pairs that share an earlier band, as that one's bucket has them.
+    With ``same`` both parts are one, and each pair counts once.
+    """
+    band, differing = int(first["band"].iloc[0]), np.uint64(int("01" * 32, 2))
+    (bands, signs), (other_bands, other_signs) = (
+        [np.stack(part[c]).astype(np.int64) for c in ("bands", "signature")] for part in (first, second)
+    )
+    label, size = (second[c].to_numpy() for c in ("label", "n_shingles"))
+    least = lowest_estimate(percent)
+    # The estimate turned into the number of minima that may differ.
+    most = np.floor((1 - least) * (1 - 2.0**-BITS) * SIGNATURE_MINIMA + 1e-6)
+    found = [np.zeros((0, 2), np.int64)]
+    for i in range(len(first)):
+        row = first.iloc[i]
+        open_ = (label != row["label"]) & (100 * size >= percent * row["n_shingles"]) & (100 * row["n_shingles"] >= percent * size)
+        if same:
+            open_[: i + 1] = False
+        near = np.flatnonzero(open_)
+        near = near[~(other_bands[near, :band] == bands[i, :band]).any(axis=1)]
+        x = (other_signs[near] ^ signs[i]).view(np.uint64)
+        near = near[np.bitwise_count((x | x >> np.uint64(1)) & differing).sum(axis=1) <= most]
+        found.append(np.column_stack([np.full(len(near), i), near]))
+    return np.concatenate(found)
+
+
+def _pairs_in_blocks(members: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """All pairs ``a``, ``b`` of members of one bucket that aren't joined and may reach the threshold, each once."""
+    sizes = members.groupBy("key").agg(F.ceil(F.count("*") / BLOCK).alias("parts"))
+    tasks = -(-max(1, members.count()) // BLOCK)
+    part = F.pmod(F.xxhash64("node"), F.col("parts"))
+    blocks = F.transform(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1), lambda o: F.struct(F.least("part", o).alias("p"), F.greatest("part", o).alias("q")))
+    # Buckets of one part share a task.
+    home = F.when(F.col("parts") == 1, F.pmod(F.xxhash64("key"), F.lit(tasks))).otherwise(F.col("key"))
+    met = (
+        members.join(sizes, "key").join(nodes.select("node", "bands"), "node")
+        .withColumn("part", part).withColumn("home", home).withColumn("block", F.explode(blocks))
+        .select("key", "node", "label", "part", "parts", "home", "block.p", "block.q", "bands", "sketch.n_shingles",
+                (F.array_position("bands", F.col("key")) - 1).alias("band"), F.array(*[f"sketch.s{i}" for i in range(SIGNATURE_LONGS)]).alias("signature"))
+    )
+
+    def compare(key: tuple, frame: pd.DataFrame) -> pd.DataFrame:
+        p, q, found = key[2], key[3], [np.zeros((0, 2), np.int64)]
+        for _, bucket in frame.groupby("key"):
+            first, second = bucket[bucket["part"] == p], bucket[bucket["part"] == q]
+            if len(first) and len(second):
+                i, j = block_pairs(first, second, p == q, percent).T
+                found.append(np.column_stack([first["node"].to_numpy()[i], second["node"].to_numpy()[j]]))
+        pairs = np.concatenate(found)
+        return pd.DataFrame({"a": pairs.min(axis=1, initial=np.iinfo(np.int64).max), "b": pairs.max(axis=1, initial=np.iinfo(np.int64).min)})
+
+    return met.groupBy("parts", "home", "p", "q").applyInPandas(compare, "a long, b long")
+
+
+def _labels(members: DataFrame, nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Component labels (``node``, ``label``) of the linked nodes.
 
     ``members`` holds a row per bucket and node: ``key``, ``size`` of the bucket, ``node``,
-    ``label`` (the node itself at first) and ``sketch``.
+    ``label`` (the node itself at first) and ``sketch``; ``nodes`` each node's ``bands``.
     """
-    links, labels, pivots_per_key, rounds = None, None, 1, 0
-    while labels is None or not members.isEmpty():
-        slots = F.when(F.col("size") <= SMALL_BUCKET, 4 * SMALL_BUCKET).otherwise(pivots_per_key)
-        slot = F.pmod(F.xxhash64("node", F.lit(rounds)), slots)
+    links = None
+    for number, count in enumerate(PIVOTS):
+        slots = F.when(F.col("size") <= SMALL_BUCKET, 4 * SMALL_BUCKET).otherwise(count)
+        slot = F.pmod(F.xxhash64("node", F.lit(number)), slots)
         pivots = materialize(
             members.groupBy("key", slot.alias("slot")).agg(F.min(F.struct("node", "label", "sketch")).alias("pivot")).select("key", "pivot"),
             "pivots",
         )
-        n, m = F.col("pivot.sketch.n_shingles"), F.col("sketch.n_shingles")
-        pairs = (
-            members.join(pivots, "key")
-            .where(F.col("label") != F.col("pivot.label"))
-            .where((100 * n >= percent * m) & (100 * m >= percent * n))
-            .where(may_reach("sketch", "pivot.sketch", percent, 4) & may_reach("sketch", "pivot.sketch", percent, SIGNATURE_LONGS))
-            .select(F.least("node", "pivot.node").alias("a"), F.greatest("node", "pivot.node").alias("b")).distinct()
-        )
-        found = materialize(_confirmed(pairs, sets, percent), "near-links")
+        found = materialize(_confirmed(_pairs_with_pivots(members, pivots, percent), sets, percent), "near-links")
         links = found if links is None else links.unionByName(found)
         labels = connected_components(links)
         # A pivot has met every member of its bucket, so it leaves; buckets that are one component are done.
@@ -201,8 +264,10 @@ def _labels(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         ).join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
         open_keys = rest.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low <> high").select("key")
         members = materialize(rest.join(open_keys, "key", "left_semi"), "near-members")
-        pivots_per_key, rounds = pivots_per_key * MORE_PIVOTS, rounds + 1
-    return labels
+    if members.isEmpty():
+        return labels
+    pairs = materialize(_pairs_in_blocks(members, nodes, percent), "near-pairs")
+    return connected_components(links.unionByName(materialize(_confirmed(pairs, sets, percent), "near-links")))
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -236,7 +301,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         candidates.join(sets.select("node", "sketch").dropDuplicates(["node"]), "node")
         .select("key", "size", "node", F.col("node").alias("label"), "sketch"), "near-members",
     )
-    labels = _labels(members, sets, percent)
+    labels = _labels(members, nodes, sets, percent)
     labelled = nodes.select("node", "first_id").join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
     groups = labelled.groupBy("label").agg(F.min("first_id").alias("component_id"))
     component = materialize(labelled.join(groups, "label").select("node", "component_id"), "near-groups")

@@ -1,7 +1,17 @@
 import random
 
+import numpy as np
+import pandas as pd
+
 from forgeline.llm.components import connected_components
-from forgeline.llm.minhash import document_near_duplicates, drop_near_duplicates, near_duplicates
+from forgeline.llm.minhash import (
+    SIGNATURE_LONGS,
+    block_pairs,
+    document_near_duplicates,
+    drop_near_duplicates,
+    lowest_estimate,
+    near_duplicates,
+)
 
 SCHEMA = "doc_id long, text string, node long, kept string"
 
@@ -94,3 +104,27 @@ def test_short_texts_at_the_threshold_are_linked(spark):
         rows += [(2 * i, " ".join(words[:n]), None, None), (2 * i + 1, " ".join(words[:longer]), None, None)]
     found = near_duplicates(spark.createDataFrame(rows, SCHEMA)).collect()
     assert [r.id for r in found if r.component_id != r.id // 2 * 2] == []
+
+
+def test_blocks_find_each_open_pair_once():
+    rng = np.random.default_rng(12)
+    n, percent = 60, 75
+    original = rng.integers(-(1 << 62), 1 << 62, SIGNATURE_LONGS)
+    # Flipped bits make the estimates of some pairs fall below the cut.
+    signatures = np.stack([original ^ (rng.integers(0, 1 << 62, SIGNATURE_LONGS) & rng.integers(0, 1 << 62, SIGNATURE_LONGS) & rng.integers(0, 1 << 62, SIGNATURE_LONGS)) * (i % 3) for i in range(n)])
+    bands = rng.integers(0, 6, (n, 32))
+    bands[:, 4] = 99
+    label, size = rng.integers(0, 40, n), rng.integers(60, 100, n)
+    part = pd.DataFrame({"band": 4, "bands": list(bands), "signature": list(signatures), "label": label, "n_shingles": size})
+    expected = set()
+    for j in range(n):
+        for i in range(j):
+            apart = sum((int(a) ^ int(b)) >> k & 3 != 0 for a, b in zip(signatures[i], signatures[j]) for k in range(0, 64, 2)) / 1024
+            near = (1 - apart - 0.25) / 0.75 >= lowest_estimate(percent)
+            alike = 4 * min(size[i], size[j]) >= 3 * max(size[i], size[j])
+            if near and alike and label[i] != label[j] and not (bands[i, :4] == bands[j, :4]).any():
+                expected.add((i, j))
+    assert 50 < len(expected) < n * (n - 1) / 4
+    assert sorted(map(tuple, block_pairs(part, part, True, percent).tolist())) == sorted(expected)
+    halves = {(i, j + 30) for i, j in block_pairs(part[:30], part[30:], False, percent).tolist()}
+    assert halves == {(i, j) for i, j in expected if i < 30 <= j}
