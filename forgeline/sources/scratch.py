@@ -25,10 +25,23 @@ from forgeline.session import new_run_dir
 _MADE: ContextVar[list[str] | None] = ContextVar("made", default=None)
 
 
+@contextlib.contextmanager
+def _shuffles_removed(spark: SparkSession):
+    """Let Spark delete the shuffle files of each write when it ends, as nothing reads them after the result is stored."""
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting, "false")
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def store(df: DataFrame, label: str, *partition_columns: str) -> str:
     """Write ``df`` to a fresh folder in the shared scratch area; return its path."""
     path = new_run_dir(df.sparkSession, label)
-    df.write.partitionBy(*partition_columns).parquet(path)
+    with _shuffles_removed(df.sparkSession):
+        df.write.partitionBy(*partition_columns).parquet(path)
     made = _MADE.get()
     if made is not None:
         made.append(path)
