@@ -5,7 +5,10 @@ difference: for any two positions some shift below 21 moves both onto these resi
 So if two runs of 35 words are equal, they also share a run of 15 words that starts on
 such a residue in both places. Only these anchors, a quarter of all positions, are
 hashed and compared in the whole corpus. Around anchors that repeat, matches are
-extended to full runs of 35 words, which are compared again.
+extended to full runs of 35 words, which are compared again, by 128 bits.
+
+Texts with equal words are found along with the anchors. They lose everything, and one
+of them stands for all in the second comparison.
 
 Copies inside one task are found there, and the task sends a single row for them. A
 passage in a third of all documents therefore costs one row per task, not per document.
@@ -15,6 +18,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 from itertools import compress
 
 import numpy as np
@@ -33,6 +37,18 @@ COVER = (0, 1, 4, 14, 16)
 ANCHOR = WINDOW - PERIOD + 1
 # Rows whose copies a task looks for at once.
 COMBINED_ROWS = 2_000_000
+# Marks among the places of a text: all its words stand elsewhere too, and whether it stands for these copies.
+COPY, SPEAKING_COPY = -1, -2
+
+
+@dataclass
+class Runs:
+    """Runs of words from ``starts`` up to ``ends``, the places to report for them, and a second hash where one is needed."""
+
+    starts: np.ndarray
+    ends: np.ndarray
+    places: np.ndarray
+    checks: np.ndarray
 
 
 def places_in_text(words: Words) -> np.ndarray:
@@ -45,18 +61,32 @@ def room(words: Words) -> np.ndarray:
     return np.repeat(words.first[1:], np.diff(words.first)) - np.arange(len(words.hashes))
 
 
-def anchors(words: Words, found: pa.RecordBatch) -> np.ndarray:
-    """The words at which an anchor starts."""
-    return np.flatnonzero(np.isin(places_in_text(words) % PERIOD, COVER) & (room(words) >= ANCHOR))
+def second_hashes(words: Words, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hashes that are unrelated to the first ones."""
+    return run_hashes(mix(words.hashes), starts, ends)
 
 
-def windows_at_anchors(words: Words, found: pa.RecordBatch) -> np.ndarray:
-    """The words at which a full window starts that holds one of the repeated anchors of column ``places``."""
+def anchors_and_texts(words: Words, found: pa.RecordBatch) -> Runs:
+    """All anchors, and every whole text that is long enough to lose words."""
+    at = np.flatnonzero(np.isin(places_in_text(words) % PERIOD, COVER) & (room(words) >= ANCHOR))
+    long = np.diff(words.first) >= WINDOW
+    starts, ends = words.first[:-1][long], words.first[1:][long]
+    return Runs(
+        np.concatenate([at, starts]),
+        np.concatenate([at + ANCHOR, ends]),
+        np.concatenate([places_in_text(words)[at], np.full(len(starts), COPY)]),
+        np.concatenate([np.zeros(len(at), np.uint64), second_hashes(words, starts, ends)]),
+    )
+
+
+def windows_at_anchors(words: Words, found: pa.RecordBatch) -> Runs:
+    """The full windows that hold one of the repeated anchors of column ``places``."""
     held = marked(words, found) > 0
     sums = np.concatenate([[0], np.cumsum(held), np.full(PERIOD, held.sum())])
     n = len(held)
     near = sums[np.arange(n) + PERIOD] - sums[np.arange(n)] > 0
-    return np.flatnonzero(near & (room(words) >= WINDOW))
+    at = np.flatnonzero(near & (room(words) >= WINDOW))
+    return Runs(at, at + WINDOW, places_in_text(words)[at], second_hashes(words, at, at + WINDOW))
 
 
 def marked(words: Words, found: pa.RecordBatch) -> np.ndarray:
@@ -64,28 +94,30 @@ def marked(words: Words, found: pa.RecordBatch) -> np.ndarray:
     places = found.column("places")
     counts = places.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
     marks = np.zeros(len(words.hashes), np.int64)
-    marks[np.repeat(words.first[:-1], counts) + places.flatten().to_numpy()] = 1
+    places = places.flatten().to_numpy()
+    marks[(np.repeat(words.first[:-1], counts) + places)[places >= 0]] = 1
     return marks
 
 
-def _run_rows(length: int, starts: Callable[[Words, pa.RecordBatch], np.ndarray]):
-    """A task function that hashes runs of ``length`` words and emits a row for each.
+def _run_rows(find_runs: Callable[[Words, pa.RecordBatch], Runs]):
+    """A task function that hashes the runs found in each text and emits a row for each.
 
     Of a run that the task holds several times, only one row keeps the hash. All its rows are
     ``known`` to repeat, and those without the hash get random numbers instead, to spread out.
     """
 
-    def combine(parts: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> pa.RecordBatch:
-        hashes, keys, places = (np.concatenate(x) for x in zip(*parts))
-        order = np.argsort(hashes, kind="stable")
-        hashes, keys, places = hashes[order], keys[order], places[order]
-        new = np.concatenate([[True], hashes[1:] != hashes[:-1]])
+    def combine(parts: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+        hashes, checks, keys, places = (np.concatenate(x) for x in zip(*parts))
+        order = np.lexsort((checks, hashes))
+        hashes, checks, keys, places = hashes[order], checks[order], keys[order], places[order]
+        new = np.concatenate([[True], (hashes[1:] != hashes[:-1]) | (checks[1:] != checks[:-1])])
         run = np.cumsum(new) - 1
         known = np.bincount(run)[run] > 1
         hashes = np.where(new, hashes, mix(hashes + keys.view(np.uint64) + places.astype(np.uint64)))
         # One number holds the place, whether the row speaks for its hash, and whether it is known to repeat.
         return pa.RecordBatch.from_arrays(
-            [as_long(hashes), pa.array(keys), pa.array(places * 4 + new * 2 + known)], ["hash", "row_key", "place"]
+            [as_long(hashes), as_long(checks), pa.array(keys), pa.array(places * 4 + new * 2 + known)],
+            ["hash", "second_hash", "row_key", "place"],
         )
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -93,11 +125,11 @@ def _run_rows(length: int, starts: Callable[[Words, pa.RecordBatch], np.ndarray]
         for batch in batches:
             for part in slices(batch):
                 words = find_words(part.column("text"))
-                at = starts(words, part)
-                if len(at):
-                    keys = part.column("row_key").to_numpy()[words.rows()[at]]
-                    parts.append((run_hashes(words.hashes, at, at + length), keys, places_in_text(words)[at]))
-                    waiting += len(at)
+                runs = find_runs(words, part)
+                if len(runs.starts):
+                    keys = part.column("row_key").to_numpy()[words.rows()[runs.starts]]
+                    parts.append((run_hashes(words.hashes, runs.starts, runs.ends), runs.checks, keys, runs.places))
+                    waiting += len(keys)
                 if waiting >= COMBINED_ROWS:
                     yield combine(parts)
                     parts, waiting = [], 0
@@ -107,22 +139,28 @@ def _run_rows(length: int, starts: Callable[[Words, pa.RecordBatch], np.ndarray]
     return rows
 
 
-def _repeated_places(texts: DataFrame, length: int, starts: Callable) -> DataFrame:
+def _repeated_places(texts: DataFrame, find_runs: Callable) -> DataFrame:
     """``row_key`` and the ``places`` of those of its runs that start anywhere else too."""
-    runs = texts.mapInArrow(_run_rows(length, starts), "hash long, row_key long, place long")
-    speakers = F.sum(F.shiftright("place", 1).bitwiseAND(F.lit(1))).over(Window.partitionBy("hash"))
+    runs = texts.mapInArrow(_run_rows(find_runs), "hash long, second_hash long, row_key long, place long")
+    equal_runs = Window.partitionBy("hash", "second_hash")
+    speaks = F.col("place").bitwiseAND(F.lit(2)) == 2
+    place = F.shiftright("place", 2)
     return (
-        runs.withColumn("speakers", speakers)
+        runs.withColumn("speakers", F.count(F.when(speaks, 1)).over(equal_runs))
+        .withColumn("first_speaker", F.min(F.when(speaks, F.col("row_key"))).over(equal_runs))
         .where((F.col("speakers") > 1) | (F.col("place").bitwiseAND(F.lit(1)) == 1))
-        .groupBy("row_key").agg(F.collect_list(F.shiftright("place", 2)).alias("places"))
+        .withColumn("place", F.when((place == COPY) & (F.col("row_key") == F.col("first_speaker")), SPEAKING_COPY).otherwise(place))
+        .groupBy("row_key").agg(F.collect_list("place").alias("places"))
     )
 
 
 def _kept(text: str | None, places: np.ndarray | None) -> tuple[int, int, bytes]:
-    """Number of words, number removed, and what stays when full windows at ``places`` go."""
+    """Number of words, number removed, and what stays when full windows at ``places`` go; a copy loses everything."""
     words = (text or "").encode().split()
     if places is None or not len(places):
         return len(words), 0, b" ".join(words)
+    if places[0] == COPY:
+        return len(words), len(words), b""
     change = np.zeros(len(words) + 1, np.int64)
     change[np.unique(places)] += 1
     np.subtract.at(change, np.unique(places) + WINDOW, 1)
@@ -153,12 +191,25 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     result = "n_words long, n_removed long, kept_sha256 string, kept_text string"
     schema = f"id long, row_key long, text string, places array<long>, {result}"
     texts = id_and_text(docs, id_col, text_col).withColumn("row_key", F.xxhash64("id", "text"))
-    anchored = texts.join(_repeated_places(texts, ANCHOR, anchors), "row_key", "left")
-    # Most texts hold no repeated anchor and are finished here; only the others keep their text for the second comparison.
-    first = materialize(anchored.withColumn("windows", F.lit(None).cast("array<long>")).mapInPandas(finish, schema), "anchored-texts")
+    # Written on its own, so that the hashes of all anchors are gone before the texts move.
+    repeated = materialize(_repeated_places(texts, anchors_and_texts), "repeated-anchors")
+    everything = F.array(F.lit(COPY).cast("long"))
+    silent_copy = F.array_contains("places", COPY) & ~F.array_contains("places", SPEAKING_COPY)
+    anchored = (
+        texts.join(repeated, "row_key", "left")
+        .withColumn("windows", F.when(silent_copy, everything))
+        .withColumn("places", F.when(F.col("windows").isNull(), F.col("places")))
+    )
+    # Most texts hold no repeated anchor or are copies, and are finished here; only the others keep their text for the second comparison.
+    first = materialize(anchored.mapInPandas(finish, schema), "anchored-texts")
     suspects = first.where("places IS NOT NULL").select("id", "row_key", "text", "places")
-    windows = _repeated_places(suspects, WINDOW, windows_at_anchors).withColumnRenamed("places", "windows")
-    second = suspects.join(windows, "row_key", "left").mapInPandas(finish, schema)
+    windows = _repeated_places(suspects, windows_at_anchors).withColumnRenamed("places", "windows")
+    speaking_copy = F.array_contains("places", SPEAKING_COPY)
+    second = (
+        suspects.join(windows, "row_key", "left")
+        .withColumn("windows", F.when(speaking_copy, everything).otherwise(F.col("windows")))
+        .mapInPandas(finish, schema)
+    )
     columns = ["id", "n_words", "n_removed", "kept_sha256", *(["kept_text"] if with_text else [])]
     return first.where("places IS NULL").select(columns).unionByName(second.select(columns))
 
