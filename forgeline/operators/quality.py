@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -103,6 +103,56 @@ def torque_drift(view: DataFrame, key: str = "machine_id", threshold: float = 3.
     return group_drift(means, key, threshold)
 
 
+def torque_change_day(view: DataFrame) -> DataFrame:
+    """The day on which each machine's torque changed most, and how much of its variation that explains.
+
+    A split into the units before a day and those from that day on is judged by the squared differences
+    from the mean of each part; the smallest sum wins, the earliest day on a tie. ``explained_pct`` is the
+    share of all squared differences that goes away, 0 if all torques are equal. Machines with units on a
+    single day have no row.
+
+    With n units and torque sum s before the day, and m units and sum t from it on, the best split has the
+    largest (s m - t n)^2 / (n m). The bracket is computed in whole hundredths, so adding an amount to all
+    torques changes nothing. Units are reduced to one row per machine and day first.
+    """
+    cents = (F.col("torque_value") * 100).cast("bigint")
+    exact = lambda c: F.col(c).cast("decimal(18,0)")
+    days = view.where("machine_id IS NOT NULL AND date_id IS NOT NULL AND torque_value IS NOT NULL").groupBy("machine_id", "date_id").agg(
+        F.count(F.lit(1)).alias("units"), F.sum(cents).alias("total"), F.sum((cents * cents).cast("decimal(20,0)")).alias("squares")
+    )
+    machine = Window.partitionBy("machine_id")
+    earlier = machine.orderBy("date_id").rowsBetween(Window.unboundedPreceding, -1)
+    splits = (
+        days.select(
+            "machine_id",
+            "date_id",
+            F.sum("units").over(earlier).alias("n"),
+            F.sum("total").over(earlier).alias("s"),
+            F.sum("units").over(machine).alias("all_units"),
+            F.sum("total").over(machine).alias("all_total"),
+            F.sum("squares").over(machine).cast("decimal(24,0)").alias("all_squares"),
+        )
+        .where("n IS NOT NULL")
+        .withColumn("m", F.col("all_units") - F.col("n"))
+        .withColumn("t", F.col("all_total") - F.col("s"))
+        .withColumn("shift", (exact("s") * exact("m") - exact("t") * exact("n")).cast("double"))
+        .withColumn("gain", F.col("shift") * F.col("shift") / (F.col("n").cast("double") * F.col("m")))
+    )
+    best = splits.groupBy("machine_id").agg(F.max_by(F.struct(*splits.columns[1:]), F.struct("gain", -F.col("date_id"))).alias("best"))
+    spread = (
+        F.col("all_squares") * F.col("all_units").cast("decimal(13,0)") - exact("all_total") * exact("all_total")
+    ).cast("double")
+    return best.select("machine_id", "best.*").select(
+        "machine_id",
+        F.col("date_id").alias("change_date_id"),
+        F.col("n").alias("units_before"),
+        F.col("m").alias("units_after"),
+        (F.col("s") / F.col("n") / 100).alias("avg_torque_before"),
+        (F.col("t") / F.col("m") / 100).alias("avg_torque_after"),
+        F.when(spread > 0, F.least(100 * F.col("gain") / spread, F.lit(100.0))).otherwise(0.0).alias("explained_pct"),
+    )
+
+
 def drift_ranking(df: DataFrame, key: str) -> DataFrame:
     return df.orderBy(F.abs(F.col("zscore")).desc(), F.col(key).asc())
 

@@ -13,17 +13,17 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forgeline.operators import cleaning, dimensions, validation
+from forgeline.operators import cleaning, dimensions, tracing, validation
 from forgeline.operators.dashboard import kpi_columns
 from forgeline.operators.joins import bounded_broadcast
-from forgeline.operators.load import LoadPlan, plan_batch_load
+from forgeline.operators.load import LoadPlan, fact_values, plan_batch_load, stage_rows
 from forgeline.plans.common import stored
 from forgeline.schemas import FACT_SCHEMA, QUARANTINE_SCHEMA, WAREHOUSE_SCHEMAS
 from forgeline.session import new_run_dir, prepare_session
 from forgeline.sources.raw import raw_column_check as _raw_column_check
 from forgeline.sources.raw import require_columns
 from forgeline.sources.scratch import materialize, scratch_scope
-from forgeline.sources.stored import landing_rows
+from forgeline.sources.stored import EXPORTED_LOG, landing_rows
 from forgeline.sources.warehouse import QUARANTINE, Warehouse
 
 
@@ -105,6 +105,19 @@ def _loaded(spark: SparkSession, data_dir: str, refresh_operators: bool = False)
     return wh
 
 
+def new_fact_values(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The facts that loading the landing rows adds, without ids, which would cost a sort of them all.
+
+    Also returns the parsed landing rows with their refusal reasons, and the machines after the load.
+    """
+    machines = stored(spark, data_dir).machines()
+    staged, _ = stage_rows(landing_rows(spark, data_dir))
+    accepted = cleaning.cleaned_values(staged.where(F.col("reason").isNull()))
+    lines = materialize(accepted.select("assembly_line").distinct(), "load-lines")
+    machines_after = machines.unionByName(dimensions.new_machines(lines, machines))
+    return fact_values(accepted, machines_after), staged, machines_after
+
+
 def _plan(spark: SparkSession, data_dir: str) -> LoadPlan:
     return plan_batch_load(landing_rows(spark, data_dir), stored(spark, data_dir))
 
@@ -244,13 +257,13 @@ def repeated_engine_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     many times adds one partial row per task.
     """
     s = stored(spark, data_dir)
-    plan = _plan(spark, data_dir)
+    new_facts, _, _ = new_fact_values(spark, data_dir)
     measure_cols = ["machine_id", "operator_id", "date_id", "torque_value", "temperature_celsius",
                     "cycle_time_seconds", "defect_flag", "downtime_minutes"]
     both = s.facts().select(
         F.lower(F.regexp_replace("engine_id", r"^\{|\}$", "")).alias("engine_id"), *measure_cols,
         F.lit(1).alias("__stored"),
-    ).unionByName(plan.facts.select("engine_id", *measure_cols, F.lit(0).alias("__stored")))
+    ).unionByName(new_facts.select("engine_id", *measure_cols, F.lit(0).alias("__stored")))
     return (
         both.groupBy("engine_id")
         .agg(
@@ -265,12 +278,18 @@ def repeated_engine_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def engine_trace(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every engine's landing rows, facts (stored, and new once the landing rows are loaded) and logged anomalies."""
+    new_facts, staged, _ = new_fact_values(spark, data_dir)
+    log = spark.read.parquet(f"{data_dir}/{EXPORTED_LOG}.parquet")
+    return tracing.engine_trace(staged, new_facts, stored(spark, data_dir).facts(), log).orderBy("engine_id")
+
+
 def post_load_line_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per line KPIs over stored plus new facts, lines from the machine dimension after the load."""
     s = stored(spark, data_dir)
-    plan = _plan(spark, data_dir)
-    machines_after = s.machines().unionByName(plan.new_machines)
-    facts = s.facts().unionByName(plan.facts)
+    new_facts, _, machines_after = new_fact_values(spark, data_dir)
+    facts = s.facts().drop("production_id").unionByName(new_facts.drop("timestamp", "batch_file"))
     lines = bounded_broadcast(machines_after.select("machine_id", "assembly_line"))
     return (
         facts.join(lines, "machine_id", "inner")

@@ -46,6 +46,11 @@ def torque_drift_by_operator(spark: SparkSession, data_dir: str, threshold: floa
     return ops.drift_ranking(out, "operator_id")
 
 
+def torque_change_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The day on which each machine's mean torque changed most, and by how much."""
+    return ops.torque_change_day(quality_view_of(spark, data_dir)).orderBy("machine_id")
+
+
 def daily_torque_drift(spark: SparkSession, data_dir: str, threshold: float = 3.0) -> DataFrame:
     """The drift check with production days as the groups."""
     out = ops.torque_drift(quality_view_of(spark, data_dir), "date_id", threshold)

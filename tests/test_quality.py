@@ -1,4 +1,5 @@
 import csv
+from decimal import Decimal
 
 import pytest
 
@@ -13,6 +14,7 @@ QUALITY_QUERIES = [
     "torque_drift",
     "torque_drift_by_operator",
     "daily_torque_drift",
+    "torque_change_day",
     "quality_report",
 ]
 
@@ -96,3 +98,20 @@ def test_data_quality_job_writes_one_csv(spark, medium_dir, scratch_dir):
     quality.data_quality_job(spark, medium_dir, output_path=target)
     with open(target, newline="") as fh:
         assert len(list(csv.reader(fh))) == len(rows)
+
+
+def test_change_day_of_made_up_machines(spark):
+    """Made-up torques: a clear step, a tie, equal values and a single day."""
+    def units(machine, *days):
+        return [(machine, 20260101 + i, Decimal(t)) for i, torques in enumerate(days) for t in torques]
+
+    rows = units(1, [500, 501], [500], [510, 511], [510]) + units(2, [1], [2], [1]) + units(3, [7], [7, 7], [7]) + units(4, [5, 9])
+    schema = "machine_id int, date_id int, torque_value decimal(10,2)"
+    found = {r.machine_id: r for r in ops.torque_change_day(spark.createDataFrame(rows, schema)).collect()}
+    raised = spark.createDataFrame([(m, d, t + Decimal("33.37")) for m, d, t in rows], schema)
+    assert {m: r.change_date_id for m, r in found.items()} == {1: 20260103, 2: 20260102, 3: 20260102}
+    assert (found[1].units_before, found[1].units_after, found[3].explained_pct) == (3, 3, 0.0)
+    assert found[1].explained_pct == pytest.approx(100 * (1 - (4 / 3) / (4 / 3 + 150)))
+    assert {r.machine_id: (r.change_date_id, r.explained_pct) for r in ops.torque_change_day(raised).collect()} == {
+        m: (r.change_date_id, r.explained_pct) for m, r in found.items()
+    }
