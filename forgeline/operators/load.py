@@ -42,6 +42,7 @@ class LoadPlan:
     facts: DataFrame  # the fact rows the load appends, numbered
     quarantine: DataFrame  # refused raw rows with their reason
     max_production_id: int
+    stored: StoredTables  # what the load was planned on
 
 
 def fact_order(batch_rank: str | None = None) -> list[Column]:
@@ -169,4 +170,5 @@ def plan_batch_load(
         facts=facts,
         quarantine=quarantine,
         max_production_id=max_id,
+        stored=stored,
     )

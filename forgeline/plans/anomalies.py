@@ -177,7 +177,7 @@ def _detect_and_log(warehouse: Warehouse, settings: DetectionSettings, started:
     ).withColumn("detected_at", F.lit(started.replace(tzinfo=None).isoformat(sep=" ")).cast("timestamp_ntz"))
     typed = rows.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in ANOMALY_SCHEMA.fields])
     path = warehouse.write_segment("production_anomalies", typed)
-    warehouse.commit(appends={"production_anomalies": [path]})
+    warehouse.commit(appends={"production_anomalies": [path]}, planned_on=tables)
     return spark.read.schema(ANOMALY_SCHEMA).parquet(path)
 
 

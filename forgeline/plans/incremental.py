@@ -122,7 +122,7 @@ def load_group(
         )
     )
     appends[LOAD_LOG] = [warehouse.write_segment(LOAD_LOG, log, name=f"load-{load_id}")]
-    warehouse.commit(appends=appends, replaces=replaces, counters=counters)
+    warehouse.commit(appends=appends, replaces=replaces, counters=counters, planned_on=plan.stored)
     return fact_count
 
 

@@ -68,7 +68,7 @@ def write_load(warehouse: Warehouse, plan: LoadPlan, refresh_operators: bool = F
     if _non_empty(plan.quarantine):
         appends[QUARANTINE] = [warehouse.write_segment(QUARANTINE, plan.quarantine)]
     if appends or replaces:
-        warehouse.commit(appends=appends, replaces=replaces)
+        warehouse.commit(appends=appends, replaces=replaces, planned_on=plan.stored)
     spark = warehouse.spark
     if fact_path is None:
         return spark.createDataFrame([], FACT_SCHEMA)
@@ -235,7 +235,7 @@ def backfill_dimensions(warehouse: Warehouse) -> DataFrame:
     }
     appends = {table: [warehouse.write_segment(table, rows)] for table, rows in added.items() if _non_empty(rows)}
     if appends:
-        warehouse.commit(appends=appends)
+        warehouse.commit(appends=appends, planned_on=tables)
 
     def with_counts(table: str, key: str) -> DataFrame:
         counts = keys.groupBy(key).agg(F.sum("n").alias("fact_rows"))

@@ -58,7 +58,7 @@ def remove_repeated_facts(warehouse: Warehouse) -> DataFrame:
         if not removed.isEmpty():
             few = bounded_broadcast(removed)
             relinked = log.join(few, "production_id", "left").withColumn("production_id", F.coalesce("kept", "production_id"))
-            warehouse.commit(replaces={
+            warehouse.commit(planned_on=tables, replaces={
                 "fact_production": [warehouse.write_segment("fact_production", tables.facts().join(few, "production_id", "left_anti").select(*FACT_SCHEMA.names))],
                 "production_anomalies": [warehouse.write_segment("production_anomalies", relinked.select(*ANOMALY_SCHEMA.names))],
             })
@@ -86,6 +86,7 @@ def repair_anomaly_log(warehouse: Warehouse) -> DataFrame:
         if not removed.isEmpty():
             kept = log.join(few, "anomaly_id", "left_anti").select(*ANOMALY_SCHEMA.names)
             warehouse.commit(
+                planned_on=tables,
                 appends={REMOVED_ANOMALIES: [written]},
                 replaces={"production_anomalies": [warehouse.write_segment("production_anomalies", kept)]},
             )

@@ -36,6 +36,7 @@ class StoredTables:
 
     spark: SparkSession
     paths: dict[str, list[str]] = field(default_factory=dict)
+    version: int | None = None  # the warehouse version seen, where there is one
 
     @classmethod
     def from_landing_layout(cls, spark: SparkSession, data_dir: str) -> "StoredTables":

@@ -38,8 +38,6 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        # The version that the running load was planned on; commits build on it.
-        self._planned: int | None = None
         jvm = spark.sparkContext._jvm
         self._jvm = jvm
         self._Path = jvm.org.apache.hadoop.fs.Path
@@ -91,7 +89,6 @@ class Warehouse:
             if self._fs.exists(target):
                 raise CommitConflict(f"version {expected_version + 1} already exists") from exc
             raise
-        self._planned = None
         return expected_version + 1
 
     # -- reading ------------------------------------------------------------------
@@ -120,12 +117,11 @@ class Warehouse:
     def stored(self) -> StoredTables:
         """The star tables as a read-only view for planning a load.
 
-        The next commit builds on the version seen here, and fails if another writer
-        has published one since.
+        Pass it to ``commit`` along with what was planned on it.
         """
-        self._planned = self.version()
-        tables = self.manifest(self._planned)["tables"]
-        return StoredTables(self.spark, {t: list(tables.get(t, [])) for t in WAREHOUSE_SCHEMAS})
+        version = self.version()
+        tables = self.manifest(version)["tables"]
+        return StoredTables(self.spark, {t: list(tables.get(t, [])) for t in WAREHOUSE_SCHEMAS}, version)
 
     # -- writing ------------------------------------------------------------------
 
@@ -140,9 +136,13 @@ class Warehouse:
         appends: dict[str, list[str]] | None = None,
         replaces: dict[str, list[str]] | None = None,
         counters: dict[str, int] | None = None,
+        planned_on: StoredTables | None = None,
     ) -> int:
-        """Publish a new version adding and replacing segments of several tables."""
-        base_version = self.version() if self._planned is None else self._planned
+        """Publish a new version adding and replacing segments of several tables.
+
+        It fails if another writer has published a version since the tables ``planned_on`` were read.
+        """
+        base_version = self.version() if planned_on is None or planned_on.version is None else planned_on.version
         manifest = self.manifest(base_version)
         tables = {k: list(v) for k, v in manifest["tables"].items()}
         for table, paths in (replaces or {}).items():

@@ -34,13 +34,23 @@ def test_second_of_two_loads_planned_together_conflicts(spark, scratch_dir):
     root = os.path.join(scratch_dir, "warehouse")
     Warehouse(spark, root).reset()
     first, second = Warehouse(spark, root), Warehouse(spark, root)
-    first.stored(), second.stored()
-    first.commit(appends={"dim_operator": ["a"]})
+    seen_first, seen_second = first.stored(), second.stored()
+    first.commit(appends={"dim_operator": ["a"]}, planned_on=seen_first)
     with pytest.raises(CommitConflict):
-        second.commit(appends={"dim_operator": ["b"]})
+        second.commit(appends={"dim_operator": ["b"]}, planned_on=seen_second)
     assert Warehouse(spark, root).segments("dim_operator") == ["a"]
 
 
+def test_abandoned_plan_does_not_block_later_commits(spark, scratch_dir):
+    root = os.path.join(scratch_dir, "warehouse")
+    Warehouse(spark, root).reset()
+    warehouse = Warehouse(spark, root)
+    warehouse.stored()
+    Warehouse(spark, root).commit(appends={"dim_operator": ["a"]})
+    warehouse.commit(appends={"dim_operator": ["b"]})
+    assert warehouse.segments("dim_operator") == ["a", "b"]
+
+
 def test_unfinished_manifest_leaves_the_version_readable(spark, scratch_dir):
     root = os.path.join(scratch_dir, "warehouse")
     warehouse = Warehouse(spark, root)
