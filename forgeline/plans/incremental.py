@@ -29,16 +29,19 @@ from forgeline.sources.warehouse import LOAD_LOG, QUARANTINE, Warehouse
 
 DAILY_TOTALS = "daily_totals"
 
+# Rows that a load takes, in whole files: every load costs some seconds, however few rows it has.
+ROWS_PER_LOAD = 5_000_000
+
 DAILY_TOTALS_SCHEMA = "date_id int, units bigint, defects bigint, total_downtime decimal(20,2)"
 
 
 def pending_files(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
     """Landing files not yet in the load log, with their load sequence.
 
-    One row per file (a grouped aggregate of the raw rows), ordered by
-    earliest received_at then name; sequence numbers continue the log's.
+    One row per file (a grouped aggregate of the raw rows) with its number of
+    rows, ordered by earliest received_at then name; sequence numbers continue the log's.
     """
-    files = raw.groupBy("batch_file").agg(F.min("received_at").alias("first_received_at"))
+    files = raw.groupBy("batch_file").agg(F.min("received_at").alias("first_received_at"), F.count("*").alias("rows"))
     if warehouse.exists(LOAD_LOG):
         log = warehouse.read(LOAD_LOG, LOAD_LOG_SCHEMA)
         files = files.join(log.select("batch_file"), "batch_file", "left_anti")
@@ -88,11 +91,13 @@ def load_group(
     chosen = bounded_broadcast(files.select("batch_file", F.col("sequence").alias("__batch_rank")))
     rows = raw.join(chosen.select("batch_file"), "batch_file", "left_semi")
     plan = plan_batch_load(rows, warehouse.stored(), batch_ranks=chosen)
-    failing = validation.failing_checks(validation.fact_null_range_check(plan.facts))
+    # Nobody sees the segment before the commit.
+    fact_path = warehouse.write_segment("fact_production", plan.facts)
+    facts = warehouse.spark.read.schema(FACT_SCHEMA).parquet(fact_path)
+    failing = validation.failing_checks(validation.fact_null_range_check(facts))
     if failing:
         raise LoadRejected(f"fact checks failed: {failing}")
     load_id = uuid.uuid4().hex
-    facts = materialize(plan.facts, "facts")
     appends = {table: list(paths) for table, paths in (appends or {}).items()}
     replaces = dict(replaces or {})
     if not plan.new_dates.isEmpty():
@@ -103,7 +108,7 @@ def load_group(
         appends["dim_operator"] = [warehouse.write_segment("dim_operator", plan.new_operators)]
     fact_count = facts.count()
     if fact_count:
-        appends["fact_production"] = [warehouse.write_segment("fact_production", facts)]
+        appends["fact_production"] = [fact_path]
         if keep_daily_totals:
             replaces[DAILY_TOTALS] = [warehouse.write_segment(DAILY_TOTALS, _merge_daily_totals(warehouse, facts))]
     if not plan.quarantine.isEmpty():
@@ -129,11 +134,14 @@ def load_group(
 def run_incremental_load(
     warehouse: Warehouse,
     raw: DataFrame,
-    files_per_load: int = 1000,
+    files_per_load: int | None = None,
     max_loads: int | None = None,
 ) -> int:
     """Load every landing file not yet logged, ``files_per_load`` files at a time.
 
+    Without ``files_per_load``, a load takes as many files as hold about ``ROWS_PER_LOAD`` rows,
+    so that the number of loads follows the rows and not the number of files.
+
     ``max_loads`` stops after that many groups (a planned stop); calling again
     resumes. Returns the number of groups loaded.
     """
@@ -142,9 +150,10 @@ def run_incremental_load(
     spark = warehouse.spark
     with scratch_scope(spark):
         pending = materialize(pending_files(warehouse, raw), "pending-files")
-        first, last = pending.agg(F.min("sequence"), F.max("sequence")).first()
+        first, last, rows = pending.agg(F.min("sequence"), F.max("sequence"), F.sum("rows")).first()
         if first is None:
             return 0
+        files_per_load = files_per_load or max(1, ROWS_PER_LOAD * (last - first + 1) // rows)
         groups = (last - first) // files_per_load + 1
         groups = groups if max_loads is None else min(groups, max_loads)
         pending = pending.withColumn("load_group", F.floor((F.col("sequence") - first) / files_per_load)).where(F.col("load_group") < groups)
@@ -168,7 +177,7 @@ def appended_facts(warehouse: Warehouse, above: int) -> DataFrame:
     return warehouse.read("fact_production", FACT_SCHEMA).where(F.col("production_id") > above)
 
 
-def incremental_batch_load(spark: SparkSession, data_dir: str, files_per_load: int = 1000) -> DataFrame:
+def incremental_batch_load(spark: SparkSession, data_dir: str, files_per_load: int | None = None) -> DataFrame:
     """Load the landing files batch after batch into a fresh warehouse; return the appended facts."""
     wh = fresh_warehouse(spark, data_dir)
     top = wh.read("fact_production").agg(F.max("production_id")).first()[0] or 0
@@ -176,7 +185,7 @@ def incremental_batch_load(spark: SparkSession, data_dir: str, files_per_load: i
     return appended_facts(wh, top)
 
 
-def load_log_report(spark: SparkSession, data_dir: str, files_per_load: int = 1000) -> DataFrame:
+def load_log_report(spark: SparkSession, data_dir: str, files_per_load: int | None = None) -> DataFrame:
     """After an incremental load of the landing rows: one row per landing file
     with its load sequence, whether it was accepted and how many facts it gave."""
     wh = fresh_warehouse(spark, data_dir)

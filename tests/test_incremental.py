@@ -165,6 +165,19 @@ def test_landing_rows_are_read_as_often_for_many_groups(spark, landing, scratch_
     assert seen == [2, 2]
 
 
+def test_many_small_files_load_at_once(spark, scratch_dir):
+    values = dict(zip(RAW_COLUMNS, _row(1).split(",")))
+    rows = spark.range(1200).select(
+        *[F.lit(values[c]).alias(c) for c in RAW_COLUMNS],
+        F.concat(F.lit("file-"), "id").alias("batch_file"),
+        F.timestamp_seconds(F.col("id") + 1_700_000_000).alias("received_at"),
+    )
+    wh = _fresh(spark, scratch_dir, "small-files")
+    assert run_incremental_load(wh, rows) == 1
+    log = wh.read(LOAD_LOG, None).orderBy("sequence").collect()
+    assert [(r["batch_file"], r["sequence"], r["facts"]) for r in log] == [(f"file-{i}", i + 1, 1) for i in range(1200)]
+
+
 def test_compaction_keeps_rows_and_ids(spark, landing, scratch_dir):
     wh = _fresh(spark, scratch_dir, "compact")
     run_incremental_load(wh, _raw(spark, landing), files_per_load=1)
