@@ -7,17 +7,18 @@ from pyspark.sql import functions as F
 
 
 def spread_for_cpu(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over the cluster's cores when it has fewer partitions.
+    """Round-robin ``df`` over the cluster's cores unless its rows already lie in enough partitions.
 
-    Raw text parsing costs far more CPU than reading. A small landing file
-    stored as one row group arrives as one partition; spreading it lets every
-    core parse. Large inputs already have more partitions than cores and are
-    returned unchanged (no shuffle).
+    Raw text parsing costs far more CPU than reading. A Parquet file is cut into partitions by
+    size, but each of its row groups goes to one of them whole and the others stay empty. So
+    rows are counted, which reads no column. Well spread input is returned unchanged (no shuffle).
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
-    return df
+    counts = df.groupBy(F.spark_partition_id().alias("part")).count()
+    largest, rows = counts.agg(F.max("count"), F.sum("count")).first()
+    return df.repartition(cores) if rows and largest * cores > 2 * rows + cores else df
 
 
 def keep_rows(df: DataFrame, keep: Column) -> DataFrame:
