@@ -46,9 +46,9 @@ STORED_UUID_PATTERN = r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F
 # yyyy-MM-dd, optionally a space or T and HH:mm:ss with a fraction and a Z or
 # +HH:MM / -HH:MM offset. A date alone has no offset.
 TIMESTAMP_PATTERN = (
-    r"^([0-9]{4}-[0-9]{2}-[0-9]{2})"
-    r"(?:[ T]([0-9]{2}:[0-9]{2}:[0-9]{2})(?:\.([0-9]+))?"
-    r"(Z|[+-][0-9]{2}:[0-9]{2})?)?$"
+    r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
+    r"(?:[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]+)?"
+    r"(?:Z|[+-][0-9]{2}:[0-9]{2})?)?$"
 )
 
 # Boolean words accepted for the defect flag, compared in lower case.
@@ -82,8 +82,9 @@ def clean_text(c: Column | str) -> Column:
 
 def number_from_clean(t: Column) -> Column:
     """``parse_double`` for text that is already trimmed and null when missing."""
-    value = F.when(t.rlike(NUMBER_PATTERN), t.try_cast("double"))
-    return F.when(~F.isnan(value) & (F.abs(value) < F.lit(float("inf"))), value)
+    value = t.try_cast("double")
+    # Infinities and NaN, which Spark takes for the largest number, fail the comparison.
+    return F.when((F.abs(value) < F.lit(float("inf"))) & t.rlike(NUMBER_PATTERN), value)
 
 
 def flag_from_clean(t: Column) -> Column:
@@ -99,21 +100,9 @@ def flag_from_clean(t: Column) -> Column:
 
 def timestamp_from_clean(t: Column) -> Column:
     """``parse_utc_timestamp`` for text that is already trimmed and null when missing."""
-    matched = t.rlike(TIMESTAMP_PATTERN)
-    # One pass of the pattern splits the text into its four parts; a part
-    # that is absent comes out empty.
-    parts = F.split(F.regexp_replace(t, TIMESTAMP_PATTERN, "$1|$2|$3|$4"), r"\|")
-    day, clock, fraction, offset = (parts.getItem(i) for i in range(4))
-    normalized = F.concat(
-        day,
-        F.lit(" "),
-        F.when(clock == "", F.lit("00:00:00")).otherwise(clock),
-        F.lit("."),
-        F.rpad(F.substring(fraction, 1, 6), 6, "0"),
-        F.when((offset == "") | (offset == "Z"), F.lit("+00:00")).otherwise(offset),
-    )
-    parsed = F.try_to_timestamp(normalized, F.lit("yyyy-MM-dd HH:mm:ss.SSSSSSXXX"))
-    return F.when(matched, parsed)
+    has_offset = t.endswith("Z") | F.substring(t, -6, 1).isin("+", "-")
+    full = F.when(F.length(t) == 10, F.concat(t, F.lit(" 00:00:00Z"))).when(has_offset, t).otherwise(F.concat(t, F.lit("Z")))
+    return F.when(t.rlike(TIMESTAMP_PATTERN), full.try_cast("timestamp"))
 
 
 def parse_double(c: Column | str) -> Column:

@@ -1,8 +1,11 @@
 import os
+import re
 
 from pyspark.sql import functions as F
 
+from forgeline.operators.cleaning import parse_raw, with_cleaning_reason
 from forgeline.operators.layout import spread_for_cpu
+from forgeline.schemas import RAW_COLUMNS
 
 
 def rows_per_partition(df):
@@ -22,3 +25,11 @@ def test_a_single_row_group_is_spread(spark, scratch_dir):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
     assert spread_for_cpu(spark.range(1000, numPartitions=8)).rdd.getNumPartitions() == 8
+
+
+def test_generated_code_of_the_parse_is_small_enough_to_be_compiled(spark, capfd):
+    raw = spark.range(10).select(*[F.col("id").cast("string").alias(c) for c in RAW_COLUMNS])
+    with_cleaning_reason(parse_raw(raw, keep_raw_text=True)).explain("codegen")
+    sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", capfd.readouterr().out)]
+    # The JVM only interprets methods of more than 8,000 bytes.
+    assert sizes and max(sizes) <= 8000
