@@ -147,8 +147,7 @@ def plan_batch_load(
         new_operators = dimensions.new_operators(keys, stored_operators)
         operators_after = stored_operators.unionByName(new_operators)
 
-    top = stored.facts().agg(F.max("production_id")).first()[0]
-    max_id = int(top) if top is not None else 0
+    max_id = stored.largest_production_id()
     machines_after = stored_machines.unionByName(new_machines)
     facts = number_facts(
         fact_values(accepted, machines_after), max_id, "__batch_rank" if batch_ranks is not None else None

@@ -127,7 +127,10 @@ def load_group(
         )
     )
     appends[LOAD_LOG] = [warehouse.write_segment(LOAD_LOG, log, name=f"load-{load_id}")]
-    warehouse.commit(appends=appends, replaces=replaces, counters=counters, planned_on=plan.stored)
+    # New ids follow the largest one without gaps.
+    largest_ids = {path: plan.max_production_id for path in plan.stored.paths["fact_production"]} | plan.stored.largest_ids
+    largest_ids[fact_path] = plan.max_production_id + fact_count
+    warehouse.commit(appends=appends, replaces=replaces, counters=counters, planned_on=plan.stored, largest_ids=largest_ids)
     return fact_count
 
 

@@ -120,8 +120,9 @@ class Warehouse:
         Pass it to ``commit`` along with what was planned on it.
         """
         version = self.version()
-        tables = self.manifest(version)["tables"]
-        return StoredTables(self.spark, {t: list(tables.get(t, [])) for t in WAREHOUSE_SCHEMAS}, version)
+        manifest = self.manifest(version)
+        paths = {t: list(manifest["tables"].get(t, [])) for t in WAREHOUSE_SCHEMAS}
+        return StoredTables(self.spark, paths, version, manifest.get("largest_ids", {}))
 
     # -- writing ------------------------------------------------------------------
 
@@ -137,9 +138,11 @@ class Warehouse:
         replaces: dict[str, list[str]] | None = None,
         counters: dict[str, int] | None = None,
         planned_on: StoredTables | None = None,
+        largest_ids: dict[str, int] | None = None,
     ) -> int:
         """Publish a new version adding and replacing segments of several tables.
 
+        ``largest_ids`` gives segments of facts their largest id, so that later loads need not read them for it.
         It fails if another writer has published a version since the tables ``planned_on`` were read.
         """
         base_version = self.version() if planned_on is None or planned_on.version is None else planned_on.version
@@ -152,7 +155,10 @@ class Warehouse:
             tables[table].extend(p for p in paths if p not in tables[table])
         merged_counters = dict(manifest.get("counters", {}))
         merged_counters.update(counters or {})
-        return self._publish({"tables": tables, "counters": merged_counters}, base_version)
+        listed = {path for paths in tables.values() for path in paths}
+        known = {**manifest.get("largest_ids", {}), **(largest_ids or {})}
+        known = {path: largest for path, largest in known.items() if path in listed}
+        return self._publish({"tables": tables, "counters": merged_counters, "largest_ids": known}, base_version)
 
     def require_tables(self, tables: tuple[str, ...]) -> None:
         """Fail naming every one of ``tables`` that the warehouse lacks, such as when its path is mistyped."""

@@ -69,3 +69,17 @@ def test_rows_after_their_batch_was_loaded_are_quarantined(spark, store):
     late = quarantined_rows(spark, warehouse.root).collect()
     assert [(r.batch_file, r.engine_id[-1], r.reason) for r in late] == [("a", "2", "batch_already_loaded")]
     assert set(RAW_COLUMNS) < set(warehouse.read(QUARANTINE, None).columns)
+
+
+def test_later_loads_know_the_largest_id_without_reading_the_facts(spark, store, monkeypatch):
+    warehouse, _ = store
+    load = _load_micro_batch(warehouse.root)
+    load(rows(spark, UNITS[0], UNITS[1]), 0)
+    tables = warehouse.stored()
+    monkeypatch.setattr(tables, "_read", None)
+    assert tables.largest_production_id() == 2
+    # Facts written by other means have no known id, so they are read.
+    extra = warehouse.read("fact_production").selectExpr("production_id + 5 AS production_id", "* EXCEPT (production_id)")
+    warehouse.commit(appends={"fact_production": [warehouse.write_segment("fact_production", extra)]})
+    load(rows(spark, UNITS[5]), 1)
+    assert sorted(r.production_id for r in warehouse.read("fact_production").collect()) == [1, 2, 6, 7, 8]
