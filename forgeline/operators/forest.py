@@ -9,7 +9,7 @@ from (seed, tree), so the forest does not depend on partitioning.
 
 Scoring: the fitted forest (at most trees x (2 x sample_size - 1) nodes) is
 broadcast and every row is scored once through Arrow batches by walking all
-rows of a batch down each tree in NumPy, one level at a time. Only the features
+rows of a batch down one tree after another in NumPy, one level at a time. Only the features
 go to Python.
 """
 
@@ -160,13 +160,10 @@ class IsolationForest:
         columns = (self.depth, self.feature, self.threshold, self.left, self.right, self.size)
         return list(zip(tree.tolist(), node.tolist(), *[c[tree, node].tolist() for c in columns]))
 
-    def scores(self, x: np.ndarray, chunk: int = 512) -> np.ndarray:
+    def scores(self, x: np.ndarray, chunk: int = 10_000) -> np.ndarray:
         """Isolation score 2^(-mean path length / c(sample size)) of each row of ``x``.
 
-        All trees advance together, one level per step. Nodes are addressed
-        by a flat index (tree x width + node) so every step is a handful of
-        one-dimensional gathers over a (trees x rows) index array; rows go in
-        chunks so the working arrays stay in cache.
+        Rows go in chunks so the working arrays stay in cache.
         """
         rows = x.shape[0]
         norm = float(average_path_length(np.array([self.sample_size]))[0])
@@ -174,43 +171,46 @@ class IsolationForest:
             return np.zeros(rows)
         if norm <= 0:
             return np.full(rows, 0.5)
-        cells = np.ascontiguousarray(x, dtype=float)
+        cells = np.asarray(x, dtype=float)
         mean_path = np.concatenate([self._mean_path(cells[i : i + chunk]) for i in range(0, rows, chunk)])
         return np.power(2.0, -mean_path / norm)
 
-    def _flat(self):
-        if not hasattr(self, "_flat_cache"):
-            trees, width = self.feature.shape
-            base = (np.arange(trees, dtype=np.int32) * width)[:, None]
-            self._flat_cache = (
-                self.feature.ravel().astype(np.int32),
-                self.threshold.ravel(),
-                (self.left + base).ravel().astype(np.int32),
-                (self.right + base).ravel().astype(np.int32),
-                (self.depth + average_path_length(self.size)).ravel(),
-                base,
-                int(self.depth.max()) + 1,
-            )
-        return self._flat_cache
+    def _complete(self):
+        """Every tree as a complete binary one: the features and thresholds of each level, then path lengths.
+
+        The children of a level's node i are nodes 2i and 2i + 1 of the next level. Below a leaf, all
+        nodes stand for that leaf, so any comparison leads to its path length.
+        """
+        if not hasattr(self, "_complete_cache"):
+            tree = np.arange(self.feature.shape[0])[:, None]
+            node = np.zeros_like(tree)
+            levels = []
+            for _ in range(int(self.depth.max())):
+                feature = self.feature[tree, node]
+                inner = feature >= 0
+                levels.append((np.where(inner, feature, 0).astype(np.intp), self.threshold[tree, node]))
+                children = [np.where(inner, child[tree, node], node) for child in (self.left, self.right)]
+                node = np.stack(children, axis=2).reshape(len(tree), -1)
+            self._complete_cache = levels, (self.depth + average_path_length(self.size))[tree, node]
+        return self._complete_cache
 
     def _mean_path(self, x: np.ndarray) -> np.ndarray:
-        feature, threshold, left, right, path_len, base, levels = self._flat()
-        rows, width_x = x.shape
-        node = np.repeat(base, rows, axis=1)
-        cells = x.ravel()
-        row_start = (np.arange(rows, dtype=np.int32) * width_x)[None, :]
-        for _ in range(levels):
-            f = feature.take(node)
-            inner = f >= 0
-            if not inner.any():
-                break
-            go_left = cells.take(row_start + np.maximum(f, 0)) < threshold.take(node)
-            node = np.where(inner, np.where(go_left, left.take(node), right.take(node)), node)
+        levels, path_len = self._complete()
+        rows = len(x)
+        cells = x.ravel(order="F")
+        row = np.arange(rows)
         # Added tree by tree, so that a row's score doesn't depend on the rows beside it.
         total = np.zeros(rows)
-        for lengths in path_len.take(node):
-            total += lengths
-        return total / len(node)
+        for tree, lengths in enumerate(path_len):
+            node = np.zeros(rows, dtype=np.intp)
+            for feature, threshold in levels:
+                cell = (feature[tree] * rows).take(node)
+                cell += row
+                go_right = ~(cells.take(cell) < threshold[tree].take(node))
+                node += node
+                node += go_right
+            total += lengths.take(node)
+        return total / len(path_len)
 
 
 def fit_isolation_forest(

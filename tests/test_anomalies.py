@@ -147,3 +147,20 @@ def test_forest_scores_match_direct_numpy(spark):
         expected.append(nodes[n][1] + average_path_length(np.array([nodes[n][6]]))[0])
     want = np.power(2.0, -np.array(expected) / average_path_length(np.array([256]))[0])
     assert np.allclose(forest.scores(x), want)
+
+
+def test_leaves_of_uneven_trees_keep_their_path_lengths():
+    import pandas as pd
+
+    # A leaf right below the root, one below that, and a tree that is a single leaf.
+    nodes = [(0, 0, 0, 1, 0.5, 1, 2, 4), (0, 1, 1, -1, 0.0, -1, -1, 1), (0, 2, 1, 0, 2.0, 3, 4, 3),
+             (0, 3, 2, -1, 0.0, -1, -1, 1), (0, 4, 2, -1, 0.0, -1, -1, 2), (1, 0, 0, -1, 0.0, -1, -1, 4)]
+    table = pd.DataFrame(nodes, columns=["tree_id", "node_id", "depth", "feature", "threshold", "left", "right", "size"])
+    forest = IsolationForest.from_nodes(table, 4)
+    one, two, four = 1.0, 2.0, average_path_length(np.array([4]))[0]
+    levels, lengths = forest._complete()
+    assert len(levels) == 2
+    assert lengths.tolist() == [[one, one, two, two + 1.0], [four] * 4]
+    x = np.array([[9.0, 0.0], [1.0, 1.0], [2.0, 1.0], [np.nan, np.nan]])
+    mean = np.array([one + four, two + four, 3.0 + four, 3.0 + four]) / 2
+    assert np.array_equal(forest.scores(x), np.power(2.0, -mean / four))
