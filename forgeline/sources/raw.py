@@ -6,7 +6,9 @@ column is read as text; parsing happens in ``forgeline.operators.cleaning``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
@@ -16,6 +18,8 @@ from forgeline.sources.scratch import materialize
 
 # Columns that a landing file can have (less one), and files that an error names at most.
 MAX_COLUMNS = 64
+# Columns read at first: Spark spends about a microsecond on each column that a record lacks.
+USUAL_COLUMNS = len(RAW_COLUMNS) + 3
 FILES_NAMED = 20
 
 
@@ -33,13 +37,15 @@ def require_columns(df: DataFrame, required: tuple[str, ...] = RAW_COLUMNS) -> D
     return df
 
 
-def positional_cells(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
+def positional_cells(reader: DataFrameReader | DataStreamReader, path: str, columns: int = MAX_COLUMNS) -> DataFrame:
     """Every record of headered CSV files, headers included, as an array of texts with its file and landing time.
 
+    Texts after the first ``columns`` of a record are left out.
+
     Text in quotes may hold commas, line breaks and doubled quotes, so each file is read by one task.
     In files whose lines end in CR LF, such a break inside a text becomes LF.
     """
-    names = [f"c{i}" for i in range(MAX_COLUMNS)]
+    names = [f"c{i}" for i in range(columns)]
     options = {"header": False, "multiLine": True, "quote": '"', "escape": '"', "recursiveFileLookup": True}
     return reader.options(**options).schema(", ".join(f"{n} string" for n in names)).csv(path).select(
         F.array(*names).alias("cells"),
@@ -48,19 +54,22 @@ def positional_cells(reader: DataFrameReader | DataStreamReader, path: str) -> D
     )
 
 
-def bind_by_header(cells: DataFrame, files: list[str] | None = None) -> DataFrame:
+def bind_by_header(cells: DataFrame, files: list[str] | None = None, wider: Callable[[], DataFrame] | None = None) -> DataFrame:
     """The required columns of ``positional_cells``, each taken from where its own file's header names it.
 
     Other columns are ignored; of two columns with one name the first counts. A record that is
     shorter than its header has nulls at the end. Fails if a file lacks required columns, naming them.
     A file without any record lacks them all; that is seen only if the names of all ``files`` are given.
     The records are stored once, so that they keep their order and a file's header is known as its
-    first record.
+    first record. If a header fills all places of ``cells`` or lacks a required column there, those of
+    ``wider()``, the same records with more places, are taken instead.
     """
     stored = materialize(cells.withColumn("position", F.monotonically_increasing_id()), "csv-records")
     headers = materialize(
         stored.groupBy("batch_file").agg(F.min("position").alias("header_at"), F.min_by("cells", "position").alias("names")), "csv-headers"
     )
+    if wider is not None and not headers.where((F.size(_lacking()) > 0) | F.element_at("names", -1).isNotNull()).isEmpty():
+        return bind_by_header(wider(), files)
     _require_headers(headers)
     if files and len(files) > headers.count():
         one_slash = F.regexp_replace("batch_file", "^file:/+", "file:/").alias("batch_file")
@@ -74,10 +83,14 @@ def bind_by_header(cells: DataFrame, files: list[str] | None = None) -> DataFram
     )
 
 
+def _lacking() -> Column:
+    """The required columns that a file's ``names`` lack, in ascending order."""
+    return F.sort_array(F.array_except(F.array(*map(F.lit, RAW_COLUMNS)), "names"))
+
+
 def _require_headers(headers: DataFrame) -> None:
     """Fail if a file's header lacks a required column or is too long to be read whole."""
-    lacking = F.sort_array(F.array_except(F.array(*map(F.lit, RAW_COLUMNS)), "names"))
-    faults = headers.select("batch_file", lacking.alias("missing"), F.get("names", F.lit(MAX_COLUMNS - 1)).isNotNull().alias("too_long"))
+    faults = headers.select("batch_file", _lacking().alias("missing"), F.get("names", F.lit(MAX_COLUMNS - 1)).isNotNull().alias("too_long"))
     bad = faults.where("size(missing) > 0 OR too_long").orderBy("batch_file").limit(FILES_NAMED).collect()
     if bad:
         lines = [f"{r.batch_file}: {r.missing if r.missing else f'{MAX_COLUMNS} columns or more'}" for r in bad]
@@ -91,8 +104,8 @@ def read_gateway_csv(spark: SparkSession, path: str) -> DataFrame:
     batch) and ``received_at`` the file's landing time. A missing path is an error, and so is a file
     that lacks a required column; an empty file lacks them all.
     """
-    cells = positional_cells(spark.read, path)
-    return bind_by_header(cells, cells.inputFiles())
+    cells = positional_cells(spark.read, path, USUAL_COLUMNS)
+    return bind_by_header(cells, cells.inputFiles(), wider=lambda: positional_cells(spark.read, path))
 
 
 def raw_column_check(raw: DataFrame, spark: SparkSession) -> DataFrame:

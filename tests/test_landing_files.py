@@ -7,7 +7,7 @@ import pytest
 
 from forgeline.plans.landing import import_landing_csv
 from forgeline.schemas import RAW_COLUMNS
-from forgeline.sources.raw import read_gateway_csv
+from forgeline.sources.raw import USUAL_COLUMNS, positional_cells, read_gateway_csv
 from forgeline.sources.warehouse import Warehouse
 from forgeline.streaming.ingest import ingested_facts, start_fact_ingest
 
@@ -73,6 +73,13 @@ def test_empty_file_missing_path_and_too_many_columns(spark, scratch_dir):
         read_gateway_csv(spark, f"{scratch_dir}/empty")
 
 
+def test_columns_far_to_the_right_are_found(spark, scratch_dir):
+    write(scratch_dir, "a.csv", RAW_COLUMNS, [unit(1)])
+    write(scratch_dir, "b.csv", [*RAW_COLUMNS[:5], *[f"more{i}" for i in range(30)], *RAW_COLUMNS[5:]], [unit(2)])
+    assert {len(r.cells) for r in positional_cells(spark.read, scratch_dir, USUAL_COLUMNS).collect()} == {USUAL_COLUMNS}
+    assert texts(spark, scratch_dir) == [("a.csv", *unit(1).values()), ("b.csv", *unit(2).values())]
+
+
 def test_stream_binds_by_header_too(spark, scratch_dir):
     write(f"{scratch_dir}/landing", "a.csv", RAW_COLUMNS, [unit(1)])
     write(f"{scratch_dir}/landing", "b.csv", ["new", *reversed(RAW_COLUMNS)], [unit(2, torque_value="510"), unit(3)])
